@@ -3,14 +3,15 @@
 from importlib import resources
 
 # Packages holding the reference SQL of the queries, beside their code.
-_SQL_PACKAGES = ("bronze", "silver", "kpis", "analytics", "quality")
+_SQL_PACKAGES = tuple(f"saleslake.operators.{p}" for p in ("bronze", "silver", "kpis", "analytics", "quality")) \
+    + ("saleslake.plans",)
 
 
 def reference_sql(name: str) -> str:
     """The SQL that states what query ``name`` returns, over the feed tables
     registered as views under their own names (DuckDB dialect)."""
     for pkg in _SQL_PACKAGES:
-        path = resources.files(f"{__name__}.{pkg}").joinpath(f"{name}.sql")
+        path = resources.files(pkg).joinpath(f"{name}.sql")
         if path.is_file():
             return path.read_text()
     raise KeyError(f"no reference SQL for {name!r}")
@@ -19,7 +20,7 @@ def reference_sql(name: str) -> str:
 def reference_sql_names() -> list[str]:
     names = []
     for pkg in _SQL_PACKAGES:
-        for entry in resources.files(f"{__name__}.{pkg}").iterdir():
+        for entry in resources.files(pkg).iterdir():
             if entry.name.endswith(".sql"):
                 names.append(entry.name[:-4])
     return sorted(names)

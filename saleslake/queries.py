@@ -10,12 +10,15 @@ the jobs at the end (refreshes, audit, merges) write to the table store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake.layers import Layers
 from saleslake.operators import analytics as A
 from saleslake.operators import kpis as K
 from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
+from saleslake.plans import refresh as R
+from saleslake.sources.tables import TableStore
 
 # ------------------------------------------------------------------ bronze
 
@@ -312,3 +315,47 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         Q.reconcile_rows(feeds), Q.quarantine_rates(feeds), Q.missing_keys(feeds),
         Q.duplicates(feeds),
         Q.reconcile_revenue(L.accepted("orders"), L.bronze("order_items"), L.fact))
+
+
+# -------------------------------------------------------------------- jobs
+# Jobs write to the table store: a database in the session's warehouse.
+
+
+def bronze_layer_refresh(spark: SparkSession, data_dir: str, database: str = "saleslake_bronze") -> DataFrame:
+    """Write the twelve bronze tables; one row per table with its row count."""
+    L = Layers(spark, data_dir)
+    report, _ = R.bronze_layer(spark, L.all_feeds(), TableStore(spark, database), L.run)
+    return report
+
+
+def silver_layer_refresh(spark: SparkSession, data_dir: str, database: str = "saleslake_silver") -> DataFrame:
+    """Write the five silver tables from the stored bronze tables (bronze is
+    refreshed first in the same database)."""
+    L = Layers(spark, data_dir)
+    store = TableStore(spark, database)
+    R.bronze_layer(spark, L.all_feeds(), store, L.run)
+    return R.silver_layer(spark, store, L.run)
+
+
+def refresh_end_to_end(spark: SparkSession, data_dir: str, database: str = "saleslake") -> DataFrame:
+    """Full refresh: bronze, silver, gold tables, then this run's audit rows."""
+    L = Layers(spark, data_dir)
+    return R.refresh(spark, L.all_feeds(), TableStore(spark, database), L.run)
+
+
+def run_audit(spark: SparkSession, data_dir: str, database: str = "saleslake_audit") -> DataFrame:
+    """Append this run's per-source, per-batch counts to the audit table and
+    return the appended rows."""
+    L = Layers(spark, data_dir)
+    store = TableStore(spark, database)
+    R.append_audit(Q.run_audit(L.all_feeds(), L.run.run_ts), store)
+    return store.read(R.AUDIT_TABLE).where(F.col("run_ts") == F.lit(L.run.run_ts).cast("timestamp"))
+
+
+def expectation_metrics(spark: SparkSession, data_dir: str, database: str = "saleslake_expectations") -> DataFrame:
+    """Write orders_raw, measuring its declared expectation during the write."""
+    L = Layers(spark, data_dir)
+    store = TableStore(spark, database)
+    _, measured = R.write_bronze_source(L.feed("orders"), "orders", store, L.run)
+    rows = [("orders_raw", name, m["rows_checked"], m["failed_rows"]) for name, m in measured.items()]
+    return spark.createDataFrame(rows, "table_name string, expectation string, rows_checked bigint, failed_rows bigint")

@@ -1,36 +1,44 @@
 """The table store: named Parquet tables with a quality tag.
 
-Each table lives in its own folder under a root (by default the session's
-warehouse) and is registered in the session catalog as an external Parquet
-table whose ``quality`` property records its layer (``bronze``,
-``bronze_quarantine``, ``silver``, ``silver_quarantine``, ``gold`` or
-``audit``).  Writes replace a table whole (or append, for logs); an empty
-DataFrame still produces a readable, empty table with its schema.
+A store is one database: a folder under a root (by default the session's
+warehouse) with one sub-folder per table, declared in the session catalog as
+external Parquet tables whose ``quality`` property records the layer
+(``bronze``, ``bronze_quarantine``, ``silver``, ``silver_quarantine``,
+``gold`` or ``audit``).  Writes replace a table whole, or append for logs; an
+empty DataFrame still produces a readable, empty table with its schema.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.session import warehouse_dir
 
+DEFAULT_DATABASE = "saleslake"
+
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE, root: str | None = None):
         self.spark = spark
-        self.root = (root or warehouse_dir(spark)).rstrip("/")
+        self.database = database
+        self.root = os.path.join((root or warehouse_dir(spark)).rstrip("/"), f"{database}.db")
+        location = self.root.replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def ident(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(hconf).exists(p)
+        return bool(p.getFileSystem(hconf).exists(p))
 
     def write(
         self,
@@ -39,19 +47,21 @@ class TableStore:
         quality: str,
         mode: str = "overwrite",
         partition_by: list[str] | None = None,
-    ) -> int:
+        metrics: dict[str, Column] | None = None,
+    ) -> dict[str, int]:
         """Store ``df`` as table ``name`` tagged with ``quality``.
 
-        Returns the number of rows written, counted while writing.
+        Returns the rows written and any extra ``metrics`` (aggregate columns),
+        all measured while the rows are written, without a second pass.
         """
-        obs = Observation(f"write_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode(mode).format("parquet")
+        obs = Observation(f"write_{self.database}_{name}")
+        exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in (metrics or {}).items()]
+        writer = df.observe(obs, *exprs).write.mode(mode).format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
         self.register(name, quality)
-        return int(obs.get.get("rows", 0))
+        return {k: int(v) if v is not None else 0 for k, v in obs.get.items()}
 
     def register(self, name: str, quality: str) -> None:
         """(Re)declare the catalog entry of a stored table with its tag.
@@ -59,14 +69,14 @@ class TableStore:
         The entry is external, so dropping it never deletes data.
         """
         location = self.path(name).replace("'", "\\'")
-        self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(name)}")
         self.spark.sql(
-            f"CREATE TABLE `{name}` USING parquet LOCATION '{location}' "
+            f"CREATE TABLE {self.ident(name)} USING parquet LOCATION '{location}' "
             f"TBLPROPERTIES ('quality' = '{quality}')")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
     def quality(self, name: str) -> str | None:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES `{name}` ('quality')").collect()
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.ident(name)} ('quality')").collect()
         return rows[0]["value"] if rows else None
