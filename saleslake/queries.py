@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from saleslake.layers import Layers
 from saleslake.operators import analytics as A
 from saleslake.operators import kpis as K
+from saleslake.operators import merge as M
 from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
 from saleslake.plans import refresh as R
@@ -359,3 +360,27 @@ def expectation_metrics(spark: SparkSession, data_dir: str, database: str = "sal
     _, measured = R.write_bronze_source(L.feed("orders"), "orders", store, L.run)
     rows = [("orders_raw", name, m["rows_checked"], m["failed_rows"]) for name, m in measured.items()]
     return spark.createDataFrame(rows, "table_name string, expectation string, rows_checked bigint, failed_rows bigint")
+
+
+# ------------------------------------------------------------------ merges
+# Merging every landed file into an empty table at once gives the same table
+# as merging them one by one (see saleslake.operators.merge); the streaming
+# jobs in saleslake.streaming merge file by file into stored tables.
+
+
+def retailer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return M.merge_place_master(None, M.place_updates(L.feed("customers"), "customers"), "retailer_id")
+
+
+def distributor_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = Layers(spark, data_dir)
+    return M.merge_place_master(None, M.place_updates(L.feed("sellers"), "sellers"), "distributor_id")
+
+
+def sku_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.merge_sku_master(None, M.sku_updates(Layers(spark, data_dir).feed("products")))
+
+
+def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.merge_order_status(None, M.order_updates(Layers(spark, data_dir).feed("orders")))
