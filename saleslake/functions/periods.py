@@ -14,18 +14,25 @@ def period_start(date_col: Column, grain: str = "month") -> Column:
     Weeks start on Monday.  ``all`` puts every date into one period labelled
     by null, for whole-range totals.
     """
+    d = date_col.cast("date")
     if grain == "day":
-        return date_col.cast("date")
-    if grain in ("week", "month", "quarter", "year"):
-        return F.date_trunc(grain, date_col.cast("timestamp")).cast("date")
+        return d
+    if grain == "week":
+        # dayofweek: Sunday = 1 ... Saturday = 7; step back to Monday.
+        return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+    if grain in ("month", "quarter", "year"):
+        return F.trunc(d, grain)
     if grain == "all":
         return F.lit(None).cast("date")
     raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def utc_date(ts_col: Column) -> Column:
-    """Calendar date of a timestamp in the session time zone (UTC for jobs)."""
-    return F.to_date(ts_col)
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / MICROS_PER_DAY).cast("int"))
 
 
 def batch_date(batch_id_col: Column) -> Column:

@@ -4,7 +4,7 @@ from importlib import resources
 
 # Packages holding the reference SQL of the queries, beside their code.
 _SQL_PACKAGES = tuple(f"saleslake.operators.{p}" for p in ("bronze", "silver", "kpis", "analytics", "quality", "merge")) \
-    + ("saleslake.plans",)
+    + ("saleslake.plans", "saleslake.streaming")
 
 
 def reference_sql(name: str) -> str:

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saleslake.session import warehouse_dir
 
@@ -63,15 +64,18 @@ class TableStore:
         self.register(name, quality)
         return {k: int(v) if v is not None else 0 for k, v in obs.get.items()}
 
-    def register(self, name: str, quality: str) -> None:
+    def register(self, name: str, quality: str, schema: StructType | None = None) -> None:
         """(Re)declare the catalog entry of a stored table with its tag.
 
-        The entry is external, so dropping it never deletes data.
+        The entry is external, so dropping it never deletes data.  Give the
+        schema when the folder may still be empty (a stream that has not
+        written yet).
         """
         location = self.path(name).replace("'", "\\'")
+        columns = f"({schema.toDDL()}) " if schema is not None else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(name)}")
         self.spark.sql(
-            f"CREATE TABLE {self.ident(name)} USING parquet LOCATION '{location}' "
+            f"CREATE TABLE {self.ident(name)} {columns}USING parquet LOCATION '{location}' "
             f"TBLPROPERTIES ('quality' = '{quality}')")
 
     def read(self, name: str) -> DataFrame:
