@@ -45,39 +45,72 @@ def feed_counts(feed: DataFrame, c: FeedContract, by: Sequence[str] = ()) -> Dat
     )
 
 
-def distinct_accepted(feed: DataFrame, c: FeedContract) -> DataFrame:
-    """Number of bronze rows a feed yields: distinct accepted source tuples."""
-    tuples = feed.where(c.accept()).select(*c.names).distinct()
-    return tuples.agg(F.count(F.lit(1)).alias("accepted")).select(
-        F.lit(c.source).alias("source"), "accepted")
-
-
-def reconcile_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """read = accepted + copies removed + quarantined + lost, per source."""
-    rows = []
-    for source, feed in feeds.items():
-        c = CONTRACTS[source]
-        counts = feed_counts(feed, c)
-        rows.append(counts.join(distinct_accepted(feed, c), "source").select(
-            "source", "read", "accepted",
-            (F.col("accepted_rows") - F.col("accepted")).alias("copies_removed"),
-            "quarantined", "lost"))
-    out = union_all(rows)
+def feed_profile(feed: DataFrame, c: FeedContract) -> DataFrame:
+    """One row of row counts for a feed, in a single chain of aggregations.
+
+    read, accepted_rows (copies counted), accepted (distinct source tuples,
+    i.e. bronze rows), keys (distinct business keys among them, a null key
+    part counting as a value), quarantined, lost, and ``missing``: per
+    required id column, the rows where it is null.  Accepted rows are
+    grouped by their source columns (copies collapse on the map side), those
+    groups by the business key, and the key groups into the totals; rejected
+    and lost rows only carry their class through the chain.
+    """
+    acc, rej = _row_flags(c)
+    miss = [f"_miss_{k}" for k in c.required]
+    flagged = feed.select(*[F.when(acc, F.col(n)).alias(n) for n in c.names],
+                          *[F.col(k).isNull().cast("long").alias(m) for k, m in zip(c.required, miss)],
+                          acc.alias("_acc"), rej.alias("_rej"))
+    tuples = flagged.groupBy("_acc", "_rej", *c.names).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(m).alias(m) for m in miss])
+    keys = tuples.groupBy("_acc", "_rej", *c.key).agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_tuples"), *[F.sum(m).alias(m) for m in miss])
+    missing = F.create_map(*[x for k, m in zip(c.required, miss)
+                             for x in (F.lit(k), F.coalesce(F.sum(m), F.lit(0)).cast("bigint"))])
+    return keys.agg(
+        missing.alias("missing"),
+        F.sum("_n").alias("read"),
+        F.sum(F.when(F.col("_acc"), F.col("_n"))).alias("accepted_rows"),
+        F.sum(F.when(F.col("_acc"), F.col("_tuples"))).alias("accepted"),
+        F.count_if(F.col("_acc")).alias("keys"),
+        F.sum(F.when(F.col("_rej"), F.col("_n"))).alias("quarantined"),
+        F.sum(F.when(~F.col("_acc") & ~F.col("_rej"), F.col("_n"))).alias("lost"),
+    ).select(F.lit(c.source).alias("source"),
+             *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k)
+               for k in ("read", "accepted_rows", "accepted", "keys", "quarantined", "lost")],
+             "missing")
+
+
+def feed_profiles(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`feed_profile` of every feed, one row per source."""
+    return union_all([feed_profile(feed, CONTRACTS[s]) for s, feed in feeds.items()])
+
+
+def _profiles(feeds_or_profiles: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
+    if isinstance(feeds_or_profiles, DataFrame):
+        return feeds_or_profiles
+    return feed_profiles(feeds_or_profiles)
+
+
+def reconcile_rows(feeds: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
+    """read = accepted + copies removed + quarantined + lost, per source.
+
+    Takes the feeds, or their :func:`feed_profiles` when several checks share
+    one pass over the feeds.
+    """
+    out = _profiles(feeds).select(
+        "source", "read", "accepted",
+        (F.col("accepted_rows") - F.col("accepted")).alias("copies_removed"),
+        "quarantined", "lost")
     return out.withColumn(
         "balanced",
         F.col("read") == F.col("accepted") + F.col("copies_removed") + F.col("quarantined") + F.col("lost"))
 
 
-def quarantine_rates(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def quarantine_rates(feeds: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
     """Quarantined / (accepted + quarantined) per source; accepted after
     copies are removed, quarantined with copies kept."""
-    rows = []
-    for source, feed in feeds.items():
-        c = CONTRACTS[source]
-        q = feed.agg(F.count_if(holds(c.reject())).alias("quarantined")).select(
-            F.lit(source).alias("source"), "quarantined")
-        rows.append(distinct_accepted(feed, c).join(q, "source"))
-    out = union_all(rows)
+    out = _profiles(feeds)
     total = (F.col("accepted") + F.col("quarantined")).cast("double")
     return out.select("source", "accepted", "quarantined",
                       F.when(total > 0, F.col("quarantined").cast("double") / total).alias("quarantine_rate"))
@@ -90,38 +123,18 @@ def quarantine_counts(quarantines: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def missing_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def missing_keys(feeds: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
     """Nulls in each required id column, counted on the unfiltered feeds."""
-    parts = []
-    for source, feed in feeds.items():
-        c = CONTRACTS[source]
-        counts = feed.agg(F.count(F.lit(1)).alias("rows"),
-                          *[F.count_if(F.col(k).isNull()).alias(k) for k in c.required])
-        stack = ", ".join(f"'{k}', `{k}`" for k in c.required)
-        parts.append(counts.selectExpr(
-            f"'{source}' AS source", f"stack({len(c.required)}, {stack}) AS (column_name, missing)", "rows"))
-    return union_all(parts).select("source", "column_name", F.col("missing").cast("bigint"), "rows")
+    return _profiles(feeds).select(
+        "source", F.explode("missing").alias("column_name", "missing"), F.col("read").alias("rows"))
 
 
-def duplicates(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def duplicates(feeds: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
     """Exact copies removed at bronze and business-key repeats left after it."""
-    parts = []
-    for source, feed in feeds.items():
-        c = CONTRACTS[source]
-        accepted = feed.where(c.accept())
-        tuples = accepted.select(*c.names).distinct()
-        n_rows = accepted.agg(F.count(F.lit(1)).alias("accepted_rows"))
-        n_tuples = tuples.agg(F.count(F.lit(1)).alias("bronze_rows"))
-        n_keys = tuples.select(*c.key).distinct().agg(F.count(F.lit(1)).alias("keys"))
-        src = F.lit(source).alias("source")
-        parts.append(
-            n_rows.select(src, "accepted_rows")
-            .join(n_tuples.select(src, "bronze_rows"), "source")
-            .join(n_keys.select(src, "keys"), "source")
-            .select("source",
-                    (F.col("accepted_rows") - F.col("bronze_rows")).alias("copies_removed"),
-                    (F.col("bronze_rows") - F.col("keys")).alias("key_repeats")))
-    return union_all(parts)
+    out = _profiles(feeds)
+    return out.select("source",
+                      (F.col("accepted_rows") - F.col("accepted")).alias("copies_removed"),
+                      (F.col("accepted") - F.col("keys")).alias("key_repeats"))
 
 
 # --------------------------------------------------------- per-batch checks
@@ -361,32 +374,46 @@ def reconcile_revenue(orders: DataFrame, items: DataFrame, fact: DataFrame) -> D
 
 # --------------------------------------------------------------- the report
 
-def quality_report(reconciled: DataFrame, rates: DataFrame, missing: DataFrame, dups: DataFrame,
-                   revenue: DataFrame, max_quarantine_rate: float = 0.05,
+def quality_report(profiles: DataFrame, revenue: DataFrame, max_quarantine_rate: float = 0.05,
                    max_missing_rate: float = 0.02) -> DataFrame:
     """One long table of checks for sign-off: source, check, value, threshold,
-    passed.  Thresholds are parameters; balances must be exact."""
-    checks = [
-        reconciled.select("source", F.lit("rows_balanced").alias("check"),
-                          F.col("balanced").cast("double").alias("value"),
-                          F.lit(1.0).alias("threshold"), F.col("balanced").alias("passed")),
-        reconciled.select("source", F.lit("rows_lost").alias("check"),
-                          F.col("lost").cast("double").alias("value"), F.lit(None).cast("double").alias("threshold"),
-                          F.lit(True).alias("passed")),
-        rates.select("source", F.lit("quarantine_rate").alias("check"),
-                     F.col("quarantine_rate").alias("value"), F.lit(max_quarantine_rate).alias("threshold"),
-                     F.coalesce(F.col("quarantine_rate") <= max_quarantine_rate, F.lit(True)).alias("passed")),
-        missing.select("source", F.concat(F.lit("missing_"), F.col("column_name")).alias("check"),
-                       (F.col("missing") / F.col("rows")).alias("value"), F.lit(max_missing_rate).alias("threshold"),
-                       F.coalesce(F.col("missing") / F.col("rows") <= max_missing_rate, F.lit(True)).alias("passed")),
-        dups.select("source", F.lit("copies_removed").alias("check"),
-                    F.col("copies_removed").cast("double").alias("value"),
-                    F.lit(None).cast("double").alias("threshold"), F.lit(True).alias("passed")),
-        dups.select("source", F.lit("key_repeats").alias("check"),
-                    F.col("key_repeats").cast("double").alias("value"),
-                    F.lit(None).cast("double").alias("threshold"), F.lit(True).alias("passed")),
-        revenue.select(F.lit("sales").alias("source"), F.lit("revenue_gap").alias("check"),
-                       F.col("gap").cast("double").alias("value"), F.lit(0.0).alias("threshold"),
-                       F.col("balanced").alias("passed")),
-    ]
-    return union_all(checks)
+    passed.
+
+    All per-source checks come from one :func:`feed_profiles` row per source
+    (one pass over each feed); the revenue balance comes from
+    :func:`reconcile_revenue`.  Thresholds are parameters; balances must be
+    exact.
+    """
+    def check(name, value, threshold, passed):
+        return F.struct(F.lit(name).alias("check"), value.cast("double").alias("value"),
+                        F.lit(threshold).cast("double").alias("threshold"),
+                        F.coalesce(passed, F.lit(True)).alias("passed"))
+
+    copies = F.col("accepted_rows") - F.col("accepted")
+    balanced = F.col("read") == F.col("accepted") + copies + F.col("quarantined") + F.col("lost")
+    total = (F.col("accepted") + F.col("quarantined")).cast("double")
+    rate = F.when(total > 0, F.col("quarantined") / total)
+    missing = F.transform(
+        F.map_entries("missing"),
+        lambda e: check_missing(e, F.col("read"), max_missing_rate))
+    fixed = F.array(
+        check("rows_balanced", balanced, 1.0, balanced),
+        check("rows_lost", F.col("lost"), None, F.lit(True)),
+        check("quarantine_rate", rate, max_quarantine_rate, rate <= max_quarantine_rate),
+        check("copies_removed", copies, None, F.lit(True)),
+        check("key_repeats", F.col("accepted") - F.col("keys"), None, F.lit(True)),
+    )
+    per_source = profiles.select("source", F.explode(F.concat(fixed, missing)).alias("c")).select(
+        "source", "c.check", "c.value", "c.threshold", "c.passed")
+    money = revenue.select(F.lit("sales").alias("source"), F.lit("revenue_gap").alias("check"),
+                           F.col("gap").cast("double").alias("value"), F.lit(0.0).alias("threshold"),
+                           F.col("balanced").alias("passed"))
+    return per_source.unionByName(money)
+
+
+def check_missing(entry: Column, rows: Column, max_rate: float) -> Column:
+    """Check struct for one (column, missing count) entry of a profile."""
+    share = entry["value"] / rows
+    return F.struct(F.concat(F.lit("missing_"), entry["key"]).alias("check"), share.cast("double").alias("value"),
+                    F.lit(max_rate).cast("double").alias("threshold"),
+                    F.coalesce(share <= max_rate, F.lit(True)).alias("passed"))

@@ -311,10 +311,8 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     L = Layers(spark, data_dir)
-    feeds = L.all_feeds()
     return Q.quality_report(
-        Q.reconcile_rows(feeds), Q.quarantine_rates(feeds), Q.missing_keys(feeds),
-        Q.duplicates(feeds),
+        Q.feed_profiles(L.all_feeds()),
         Q.reconcile_revenue(L.accepted("orders"), L.bronze("order_items"), L.fact))
 
 

@@ -10,7 +10,9 @@ from saleslake import queries as Q
 from saleslake.operators import reference_sql, reference_sql_names
 from saleslake.testing import compare, duckdb_connection
 
-NAMES = reference_sql_names()
+# Streaming queries run over a landing folder of files and are checked by the
+# streaming tests; every other query with reference SQL is a batch query here.
+NAMES = [n for n in reference_sql_names() if hasattr(Q, n)]
 
 
 @pytest.fixture(scope="module")
