@@ -101,10 +101,15 @@ def test_daily_sales_stream_revises_past_days(spark, scratch):
     store = TableStore(spark, "s_daily", root=base)
     # Items land a week before their order; a late file revises a past day.
     land(landing, "order_items", "2024-01-08",
-         "o1,2,p1,s1,,10.00,1.00\no1,3,p2,s1,,5.00,1.00\no2,1,p1,s2,,7.50,\n", ITEM_HEADER)
+         "o1,2,p1,s1,,10.00,1.00\no1,3,p2,s1,,5.00,1.00\no2,1,p1,s2,,7.50,\n"
+         "o2,2,p3,s2,,6.00,\no2,,p4,s2,,2.00,1.00\n", ITEM_HEADER)
     land(landing, "orders", "2024-01-15",
          "o1,c1,approved,2024-01-05 10:00:00,,,,\no2,c2,approved,2024-01-06 23:59:59,,,,\n", ORDER_HEADER)
-    land(landing, "order_items", "2024-03-04", "o1,1,p1,s1,,12.00,1.00\no3,1,p1,s1,,1.00,1.00\n", ITEM_HEADER)
+    # Late lines: a lower line number, a tie broken by price and freight, and a
+    # numbered line beating one without a number.
+    land(landing, "order_items", "2024-03-04",
+         "o1,1,p1,s1,,12.00,1.00\no3,1,p1,s1,,1.00,1.00\no2,2,p3,s2,,5.00,1.00\n"
+         "o2,2,p3,s2,,5.00,\no2,3,p4,s2,,9.00,1.00\n", ITEM_HEADER)
     land(landing, "orders", "2024-03-11", "o2,c2,shipped,2024-01-06 23:59:59,,,,\n", ORDER_HEADER)
     q = start_daily_sales_stream(spark, os.path.join(landing, "orders"), os.path.join(landing, "order_items"),
                                  store, os.path.join(base, "ck"), files_per_trigger=1, partitions=2,
