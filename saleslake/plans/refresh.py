@@ -10,7 +10,9 @@ completed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,21 @@ BRONZE_EXPECTATIONS: dict[str, dict[str, str]] = {
 
 AUDIT_TABLE = "run_audit"
 
+# Independent tables of one layer are written by concurrent Spark jobs, so a
+# small table does not leave the cluster idle while it is written.
+DEFAULT_PARALLEL_WRITES = 4
+
+T_ = TypeVar("T_")
+
+
+def run_concurrently(tasks: list[Callable[[], T_]], workers: int = DEFAULT_PARALLEL_WRITES) -> list[T_]:
+    """Run independent write tasks as concurrent Spark jobs; results in task order."""
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
 
 def _report(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
@@ -57,15 +74,16 @@ def write_bronze_source(feed: DataFrame, source: str, store: TableStore, run: Ru
 
 
 def bronze_layer(spark: SparkSession, feeds: Mapping[str, DataFrame], store: TableStore,
-                 run: RunContext) -> tuple[DataFrame, DataFrame]:
+                 run: RunContext, workers: int = DEFAULT_PARALLEL_WRITES) -> tuple[DataFrame, DataFrame]:
     """All six feeds to their accepted and quarantine tables.
 
     Returns the report of written tables and the measured expectations.
     """
     rows: list[tuple[str, str, int]] = []
     exp_rows = []
-    for source in SOURCES:
-        written, measured = write_bronze_source(feeds[source], source, store, run)
+    results = run_concurrently(
+        [lambda s=source: write_bronze_source(feeds[s], s, store, run) for source in SOURCES], workers)
+    for source, (written, measured) in zip(SOURCES, results):
         rows += written
         for name, m in measured.items():
             exp_rows.append((CONTRACTS[source].bronze_table, name, m["rows_checked"], m["failed_rows"]))
@@ -74,26 +92,30 @@ def bronze_layer(spark: SparkSession, feeds: Mapping[str, DataFrame], store: Tab
     return _report(spark, rows), expectations
 
 
-def silver_layer(spark: SparkSession, store: TableStore, run: RunContext) -> DataFrame:
+def silver_layer(spark: SparkSession, store: TableStore, run: RunContext,
+                 workers: int = DEFAULT_PARALLEL_WRITES) -> DataFrame:
     """Masters, sales fact and sales quarantine from the stored bronze tables.
 
-    The masters are written first; the fact is built from the stored order
-    and item tables.
+    The masters are written first; the fact and the sales quarantine are then
+    built from the stored order and item tables.
     """
-    rows = []
-    for name, df in (
-        ("silver_retailer_master", S.retailer_master(store.read("customers_raw"))),
-        ("silver_distributor_master", S.distributor_master(store.read("sellers_raw"))),
-        ("silver_sku_master", S.sku_master(store.read("products_raw"))),
-    ):
-        rows.append((name, "silver", store.write(df, name, "silver")["rows"]))
+    masters = (
+        ("silver_retailer_master", lambda: S.retailer_master(store.read("customers_raw"))),
+        ("silver_distributor_master", lambda: S.distributor_master(store.read("sellers_raw"))),
+        ("silver_sku_master", lambda: S.sku_master(store.read("products_raw"))),
+    )
+    counts = run_concurrently(
+        [lambda n=name, b=build: store.write(b(), n, "silver")["rows"] for name, build in masters], workers)
+    rows = [(name, "silver", n) for (name, _), n in zip(masters, counts)]
     orders, items = store.read("orders_raw"), store.read("order_items_raw")
     fact = S.sales_fact(orders, items, run.run_ts)
-    rows.append(("silver_sales_transactions", "silver",
-                 store.write(fact, "silver_sales_transactions", "silver")["rows"]))
     rejects = S.quarantine_sales(S.order_lines(orders, items))
-    rows.append(("silver_quarantine_sales", "silver_quarantine",
-                 store.write(rejects, "silver_quarantine_sales", "silver_quarantine")["rows"]))
+    n_fact, n_rejects = run_concurrently([
+        lambda: store.write(fact, "silver_sales_transactions", "silver")["rows"],
+        lambda: store.write(rejects, "silver_quarantine_sales", "silver_quarantine")["rows"],
+    ], workers)
+    rows += [("silver_sales_transactions", "silver", n_fact),
+             ("silver_quarantine_sales", "silver_quarantine", n_rejects)]
     return _report(spark, rows)
 
 
@@ -108,12 +130,11 @@ def refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], store: TableSto
     then the audit rows of this run."""
     bronze_report, _ = bronze_layer(spark, feeds, store, run)
     silver_report = silver_layer(spark, store, run)
-    gold = [
-        ("kpi_monthly", store.write(K.monthly_summary(store.read("silver_sales_transactions")),
-                                    "kpi_monthly", "gold")["rows"]),
-        ("reconcile_rows", store.write(Q.reconcile_rows(feeds), "reconcile_rows", "gold")["rows"]),
-    ]
-    gold_report = _report(spark, [(n, "gold", c) for n, c in gold])
+    gold_counts = run_concurrently([
+        lambda: store.write(K.monthly_summary(store.read("silver_sales_transactions")), "kpi_monthly", "gold")["rows"],
+        lambda: store.write(Q.reconcile_rows(feeds), "reconcile_rows", "gold")["rows"],
+    ])
+    gold_report = _report(spark, [(n, "gold", c) for n, c in zip(("kpi_monthly", "reconcile_rows"), gold_counts)])
     audited = append_audit(Q.run_audit(feeds, run.run_ts), store)
     audit_report = _report(spark, [(AUDIT_TABLE, "audit", audited)])
     return bronze_report.unionByName(silver_report).unionByName(gold_report).unionByName(audit_report)
