@@ -45,13 +45,13 @@ def feed_counts(feed: DataFrame, c: FeedContract, by: Sequence[str] = ()) -> Dat
     )
 
 
-def feed_profile(feed: DataFrame, c: FeedContract) -> DataFrame:
+def feed_profile(feed: DataFrame, c: FeedContract, with_keys: bool = True) -> DataFrame:
     """One row of row counts for a feed, in a single chain of aggregations.
 
     read, accepted_rows (copies counted), accepted (distinct source tuples,
     i.e. bronze rows), keys (distinct business keys among them, a null key
-    part counting as a value), quarantined, lost, and ``missing``: per
-    required id column, the rows where it is null.  Accepted rows are
+    part counting as a value; null unless ``with_keys``), quarantined, lost,
+    and ``missing``: per required id column, the rows where it is null.  Accepted rows are
     grouped by their source columns (copies collapse on the map side), those
     groups by the business key, and the key groups into the totals; rejected
     and lost rows only carry their class through the chain.
@@ -63,8 +63,13 @@ def feed_profile(feed: DataFrame, c: FeedContract) -> DataFrame:
                           acc.alias("_acc"), rej.alias("_rej"))
     tuples = flagged.groupBy("_acc", "_rej", *c.names).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(m).alias(m) for m in miss])
-    keys = tuples.groupBy("_acc", "_rej", *c.key).agg(
-        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_tuples"), *[F.sum(m).alias(m) for m in miss])
+    if with_keys:
+        keys = tuples.groupBy("_acc", "_rej", *c.key).agg(
+            F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_tuples"), *[F.sum(m).alias(m) for m in miss])
+        n_keys = F.count_if(F.col("_acc"))
+    else:
+        keys = tuples.withColumn("_tuples", F.lit(1))
+        n_keys = F.lit(None)
     missing = F.create_map(*[x for k, m in zip(c.required, miss)
                              for x in (F.lit(k), F.coalesce(F.sum(m), F.lit(0)).cast("bigint"))])
     return keys.agg(
@@ -72,24 +77,24 @@ def feed_profile(feed: DataFrame, c: FeedContract) -> DataFrame:
         F.sum("_n").alias("read"),
         F.sum(F.when(F.col("_acc"), F.col("_n"))).alias("accepted_rows"),
         F.sum(F.when(F.col("_acc"), F.col("_tuples"))).alias("accepted"),
-        F.count_if(F.col("_acc")).alias("keys"),
+        n_keys.alias("keys"),
         F.sum(F.when(F.col("_rej"), F.col("_n"))).alias("quarantined"),
         F.sum(F.when(~F.col("_acc") & ~F.col("_rej"), F.col("_n"))).alias("lost"),
     ).select(F.lit(c.source).alias("source"),
-             *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k)
+             *[(F.col(k) if k == "keys" and not with_keys else F.coalesce(F.col(k), F.lit(0))).cast("bigint").alias(k)
                for k in ("read", "accepted_rows", "accepted", "keys", "quarantined", "lost")],
              "missing")
 
 
-def feed_profiles(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def feed_profiles(feeds: Mapping[str, DataFrame], with_keys: bool = True) -> DataFrame:
     """:func:`feed_profile` of every feed, one row per source."""
-    return union_all([feed_profile(feed, CONTRACTS[s]) for s, feed in feeds.items()])
+    return union_all([feed_profile(feed, CONTRACTS[s], with_keys) for s, feed in feeds.items()])
 
 
-def _profiles(feeds_or_profiles: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
+def _profiles(feeds_or_profiles: Mapping[str, DataFrame] | DataFrame, with_keys: bool = False) -> DataFrame:
     if isinstance(feeds_or_profiles, DataFrame):
         return feeds_or_profiles
-    return feed_profiles(feeds_or_profiles)
+    return feed_profiles(feeds_or_profiles, with_keys)
 
 
 def reconcile_rows(feeds: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
@@ -131,7 +136,7 @@ def missing_keys(feeds: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
 
 def duplicates(feeds: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
     """Exact copies removed at bronze and business-key repeats left after it."""
-    out = _profiles(feeds)
+    out = _profiles(feeds, with_keys=True)
     return out.select("source",
                       (F.col("accepted_rows") - F.col("accepted")).alias("copies_removed"),
                       (F.col("accepted") - F.col("keys")).alias("key_repeats"))
