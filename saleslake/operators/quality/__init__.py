@@ -422,3 +422,42 @@ def check_missing(entry: Column, rows: Column, max_rate: float) -> Column:
     return F.struct(F.concat(F.lit("missing_"), entry["key"]).alias("check"), share.cast("double").alias("value"),
                     F.lit(max_rate).cast("double").alias("threshold"),
                     F.coalesce(share <= max_rate, F.lit(True)).alias("passed"))
+
+
+# ---------------------------------------------------------------- payments
+
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame,
+                           tolerance: float = 0.02) -> DataFrame:
+    """Per invoice: accepted payments against the value of its unit lines.
+
+    The invoice value counts every accepted unit line (price plus freight,
+    each rounded to cents; a missing freight counts as 0, a NaN price leaves
+    its line out), not the one-row-per-SKU fact.  ``status`` is ``matched``
+    when payments are within ``tolerance`` (relative) of the value,
+    ``underpaid`` / ``overpaid`` otherwise, ``unpaid`` without payments, and
+    ``payment_without_sale`` for payments of orders with no accepted order
+    row and item line.  Inputs are the bronze tables (copies removed).
+    """
+    line = to_money(F.col("price")) + F.coalesce(to_money(F.col("freight_value")), F.lit(0).cast("decimal(18,2)"))
+    first_purchase = orders.groupBy("order_id").agg(F.min("order_purchase_timestamp").alias("_p"))
+    value = (items.groupBy("order_id").agg(F.sum(line).alias("items_value"), F.count(F.lit(1)).alias("lines"))
+             .join(first_purchase, "order_id", "inner"))
+    paid = payments.groupBy("order_id").agg(
+        F.sum(to_money(F.col("payment_value"))).alias("paid_value"), F.count(F.lit(1)).alias("payments"))
+    j = value.join(paid, "order_id", "full_outer")
+    diff = F.col("paid_value") - F.col("items_value")
+    status = (F.when(F.col("lines").isNull(), "payment_without_sale")
+              .when(F.col("paid_value").isNull(), "unpaid")
+              .when(F.abs(diff) <= F.abs(F.col("items_value")) * F.lit(tolerance), "matched")
+              .when(diff < 0, "underpaid")
+              .otherwise("overpaid"))
+    return j.select(
+        F.col("order_id").alias("invoice_id"),
+        utc_date(F.col("_p")).alias("invoice_date"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.col("items_value").cast(MONEY_TOTAL).alias("items_value"),
+        F.coalesce(F.col("payments"), F.lit(0)).cast("bigint").alias("payments"),
+        F.col("paid_value").cast(MONEY_TOTAL).alias("paid_value"),
+        diff.cast(MONEY_TOTAL).alias("difference"),
+        status.alias("status"),
+    )

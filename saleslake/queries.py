@@ -382,3 +382,9 @@ def sku_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.merge_order_status(None, M.order_updates(Layers(spark, data_dir).feed("orders")))
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice, accepted payments against the value of all its unit lines."""
+    L = Layers(spark, data_dir)
+    return Q.payment_reconciliation(L.accepted("orders"), L.bronze("order_items"), L.bronze("payments"))

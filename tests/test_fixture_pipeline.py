@@ -169,3 +169,16 @@ def test_expectation_counts_unknown_as_failed(spark):
     df = spark.createDataFrame([("a",), (None,)], "order_id string")
     r = Q.expectation_metrics(df, "t", {"valid_order_id": "order_id IS NOT NULL"}).collect()[0]
     assert (r["rows_checked"], r["failed_rows"]) == (2, 1)
+
+
+def test_payment_reconciliation(feeds, layers):
+    payments = B.bronze_table(feeds["payments"], CONTRACTS["payments"], RUN_TS)
+    got = {r["invoice_id"]: (r["items_value"], r["paid_value"], r["status"])
+           for r in Q.payment_reconciliation(layers["orders"], layers["items"], payments).collect()}
+    d = Decimal
+    assert got == {
+        "o1": (d("30.50"), d("30.50"), "matched"),
+        "o2": (d("20.00"), None, "unpaid"),
+        "o3": (d("17.00"), None, "unpaid"),
+        "o4": (d("33.00"), None, "unpaid"),
+    }
