@@ -388,3 +388,8 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice, accepted payments against the value of all its unit lines."""
     L = Layers(spark, data_dir)
     return Q.payment_reconciliation(L.accepted("orders"), L.bronze("order_items"), L.bronze("payments"))
+
+
+def kpi_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ten sales KPIs per Monday-based week, matching the weekly landings."""
+    return K.kpis(Layers(spark, data_dir).fact, K.MONTHLY_SUMMARY, "week")
