@@ -29,16 +29,3 @@ def nulls_last_key(cols: Sequence[str | Column]) -> list[Column]:
         col = F.col(c) if isinstance(c, str) else c
         out += [col.isNull(), col]
     return out
-
-
-def first_by(order: Sequence[str | Column], payload: Sequence[str]) -> Column:
-    """Aggregate that returns the payload columns of the row that sorts first
-    by ``order`` (ascending, nulls last) as a struct.
-
-    It is a plain ``min`` over a struct, so Spark aggregates it partially on
-    the map side: a key with very many rows is collapsed before the shuffle
-    instead of being sent whole to one task.
-    """
-    fields = [k.alias(f"_k{i}") for i, k in enumerate(nulls_last_key(order))]
-    fields += [F.col(p).alias(p) for p in payload]
-    return F.min(F.struct(*fields))
