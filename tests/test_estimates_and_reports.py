@@ -38,3 +38,26 @@ def test_quality_report_passes_balances(spark, sf_small):
     assert rep.columns == ["source", "check", "value", "threshold", "passed"]
     balances = rep.where(F.col("check").isin("rows_balanced", "revenue_gap")).collect()
     assert balances and all(r["passed"] for r in balances)
+
+
+def test_contract_violations_on_landed_csv_text(spark, scratch):
+    import os
+
+    from saleslake.operators.quality import contract_violations
+    from saleslake.sources.feeds import scan_csv_as_text
+
+    folder = os.path.join(scratch, "csv_text", "order_items")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up lines: a price that is not a number, a bad date and a missing id.
+    with open(os.path.join(folder, "order_items_raw.000.csv"), "w") as fh:
+        fh.write("order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
+                 "o1,1,p1,s1,2024-01-05 10:00:00,12.50,1.00\n"
+                 "o2,one,p1,s1,not-a-date,abc,1.00\n"
+                 ",2,p2,,2024-01-06 10:00:00,3.00,\n")
+    got = {r["column_name"]: (r["type_violations"], r["null_violations"])
+           for r in contract_violations({"order_items": scan_csv_as_text(spark, folder, "order_items")}).collect()}
+    assert got["price"] == (1, 0)
+    assert got["order_item_id"] == (1, 0)
+    assert got["shipping_limit_date"] == (1, 0)
+    assert got["order_id"] == (0, 1) and got["seller_id"] == (0, 1)
+    assert got["freight_value"] == (0, 0)
