@@ -32,7 +32,8 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     Names that clean to the same value are not merged or renamed further; use
     :func:`name_collisions` to find them.
     """
-    return df.toDF(*[clean_column_name(c) for c in df.columns])
+    cleaned = [clean_column_name(c) for c in df.columns]
+    return df if cleaned == df.columns else df.toDF(*cleaned)
 
 
 def name_collisions(names: list[str]) -> dict[str, list[int]]:

@@ -63,14 +63,22 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Feeds:
-    """Lazily scanned feeds of one landing folder, keyed by source name."""
+    """Lazily scanned feeds of one landing folder, keyed by source name.
+
+    Each feed's scan is defined once per instance, so a query that uses a
+    feed in several branches resolves its files and schema only once (and
+    identical branches can share their exchanges).
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, source: str) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, source)
+        if source not in self._scans:
+            self._scans[source] = read_feed(self.spark, self.data_dir, source)
+        return self._scans[source]
 
     def landed_files(self) -> DataFrame:
         return read_landed_files(self.spark, self.data_dir)
