@@ -85,16 +85,18 @@ def mix_sources(
     reruns agree.
     """
     scratch = Scratch(docs.sparkSession, "source-mix")
-    targets = scratch.save(source_targets(docs.select("source", "size"), weight, budget, most_repeats), "targets")
+    sizes = scratch.save(docs.select("doc_id", "source", "size"), "sizes")
+    targets = scratch.save(source_targets(sizes, weight, budget, most_repeats), "targets")
     # Running sums in two steps: over hash ranges of each source, then inside a range.  With as many
     # ranges as the root of the row count, neither step holds more than about that many rows of a source.
-    ranges = math.isqrt(docs.count()) + 1
+    ranges = math.isqrt(sizes.count()) + 1
     place = F.xxhash64("doc_id", "size")
     key = {"_source": F.coalesce("source", F.lit("")), "_unnamed": F.col("source").isNull()}
-    dealt = docs.withColumns({**key, "_place": place, "_range": F.pmod(place, F.lit(ranges))})
+    dealing = {**key, "_place": place, "_range": F.pmod(place, F.lit(ranges))}
     before = Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        dealt.groupBy(*key, "_range")
+        sizes.withColumns(dealing)
+        .groupBy(*key, "_range")
         .agg(F.sum("size").alias("_in_range"))
         .withColumn("_range_start", F.coalesce(F.sum("_in_range").over(before), F.lit(0)))
         .drop("_in_range")
@@ -102,7 +104,8 @@ def mix_sources(
     )
     inside = Window.partitionBy(*key, "_range").orderBy("_place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     laid = (
-        dealt.withColumn("_start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+        docs.withColumns(dealing)
+        .withColumn("_start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(starts, [*key, "_range"])
         .withColumn("_start", F.col("_start") + F.col("_range_start"))
     )
@@ -114,6 +117,6 @@ def mix_sources(
     return (
         laid.withColumn("taken", sum(passes, first))
         .withColumn("position", F.when(F.col("taken") > 0, position))
+        .orderBy(F.col("position").asc_nulls_last(), "_place")
         .drop(*key, "_place", "_range", "_start", "_range_start")
-        .orderBy(F.col("position").asc_nulls_last())
     )
