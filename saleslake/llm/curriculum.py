@@ -116,7 +116,7 @@ def mix_sources(
     position = demand_met_at(F.try_divide("_start", "target"), growth)
     return (
         laid.withColumn("taken", sum(passes, first))
-        .withColumn("position", F.when(F.col("taken") > 0, position))
+        .withColumn("position", F.when(F.col("taken") > 0, F.abs(position)))
         .orderBy(F.col("position").asc_nulls_last(), "_place")
         .drop(*key, "_place", "_range", "_start", "_range_start")
     )

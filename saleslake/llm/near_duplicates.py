@@ -14,6 +14,8 @@ from saleslake.llm.components import connected_components
 from saleslake.llm.scratch import Scratch
 from saleslake.llm.text import chunks, shingle_set, word_hashes
 
+COUNTERS = 1 << 18
+
 
 def _sketcher(shingle_words: int):
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,6 +53,48 @@ def _plausible(threshold: float):
     return plausible
 
 
+def _share_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a < b) of ``sets`` (node, component, aside, shingles) in different components that may be similar.
+
+    With all shingles in one order, rare ones first, similar sets have a common
+    shingle near the front of both, with enough shingles after it to reach the
+    similarity.  The order follows counts in COUNTERS slots, a table of fixed
+    size; any order gives all similar pairs, this one few others.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column("shingles").flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counted = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    spread = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def front(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fronts, after = [], []
+            for shingles in batch.column("shingles"):
+                own = shingles.values.to_numpy()
+                n = len(own) - -(-percent * len(own) // 100) + 1
+                fronts.append(own[np.lexsort((own, spread.value[own & (COUNTERS - 1)]))[:n]])
+                after.append(len(own) - np.arange(n))
+            owner = pa.array(np.repeat(np.arange(len(fronts)), [len(f) for f in fronts]))
+            if len(owner):
+                sizes = pa.array([len(s.values) for s in batch.column("shingles")], pa.int64())
+                columns = [batch.column(c).take(owner) for c in ("node", "component", "aside")]
+                yield pa.RecordBatch.from_arrays([*columns, sizes.take(owner), pa.array(np.concatenate(fronts)), pa.array(np.concatenate(after))], names=["node", "component", "aside", "size", "shingle", "rest"])
+
+    fronts = sets.select("node", "component", "aside", "shingles").mapInArrow(front, "node binary, component binary, aside boolean, size long, shingle long, rest long")
+    x, y = fronts.where("aside").alias("x"), fronts.alias("y")
+    enough = f"{100 + percent} * least(x.rest, y.rest) >= {percent} * (x.size + y.size)"
+    pairs = x.join(y, F.expr(f"x.shingle = y.shingle and x.component <> y.component and {enough}"))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose shingle sets are similar.
 
@@ -63,10 +107,11 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     with nothing.  A component of rows that all lack a doc_id has a null id.
 
     Texts with equal sets are one node.  Nodes that share a band of their
-    sketches are candidates.  Comparing each with the first node of a band
-    joins most groups; then only nodes that share a band but not yet a group
-    are compared with each other, so no group of copies is ever expanded into
-    all its pairs and no link between groups is lost.  Candidates whose
+    sketches are candidates.  Comparing each with the most central node of a band
+    joins most groups.  What is left are nodes that share a band but not yet a
+    group; of these, pairs are compared that have a rare enough shingle in
+    common, which every similar pair has.  So no group of copies is expanded
+    into all its pairs and no link between groups is lost.  Candidates whose
     estimate is far too low are left out, the others are checked on full sets.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
@@ -79,12 +124,15 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     )
     nodes = scratch.save(nodes, "nodes")
     members = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    leaders = members.groupBy("band", "value").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    bands = scratch.save(members.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1"), "bands")
+    shared = scratch.save(members.join(bands, ["band", "value"]), "shared")
+    # The text that a group's copies stem from agrees with most of them in most bands: it leads its bands.
+    central = scratch.save(shared.groupBy("node").agg(F.sum("n").alias("company")), "central")
+    leaders = shared.join(central, "node").groupBy("band", "value").agg(F.max(F.struct("company", "node"))["node"].alias("leader"))
     leaders = scratch.save(leaders, "leaders")
-    shared = scratch.save(members.join(leaders, ["band", "value"]), "shared")
 
     # Full sets of the nodes that have any candidate.
-    candidates = shared.select("node").distinct().join(nodes, "node").select("node", F.col("sample.doc_id").alias("doc_id"), F.col("sample.text_hash").alias("text_hash"))
+    candidates = central.join(nodes, "node").select("node", F.col("sample.doc_id").alias("doc_id"), F.col("sample.text_hash").alias("text_hash"))
     same_row = texts["doc_id"].eqNullSafe(candidates["doc_id"]) & (texts["text_hash"] == candidates["text_hash"])
     chosen = texts.join(candidates, same_row).select("node", "text")
     sets = scratch.save(chosen.mapInArrow(_shingler(shingle_words), "node binary, shingles array<long>").dropDuplicates(["node"]), "sets")
@@ -99,17 +147,19 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
         union = F.size("set_a") + F.size("set_b") - both
         return scratch.save(likely.join(full("a"), "a").join(full("b"), "b").where(100 * both >= percent * union).select("a", "b"), name)
 
-    to_leader = scratch.save(shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), "to-leader")
+    led = shared.join(leaders, ["band", "value"]).where("node <> leader")
+    to_leader = scratch.save(led.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct(), "to-leader")
     links = confirmed(to_leader, "links")
     groups = connected_components(links, scratch, "groups")
 
+    # Nodes that share a band with another group: those outside the band's largest group look for links into others.
     grouped = shared.join(groups, "node", "left").select("band", "value", "node", F.coalesce("component", "node").alias("component"))
     grouped = scratch.save(grouped, "grouped")
-    split = grouped.groupBy("band", "value").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main <> other").drop("other")
-    split = scratch.save(split, "split")
-    apart = grouped.join(split, ["band", "value"])
-    aside = apart.where("component <> main").select("band", "value", F.col("node").alias("x"), F.col("component").alias("of_x"))
-    across = aside.join(apart, ["band", "value"]).where("component <> of_x").select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    parts = grouped.groupBy("band", "value", "component").agg(F.count("*").alias("n")).groupBy("band", "value")
+    split = parts.agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    split = scratch.save(split.drop("parts"), "split")
+    apart = grouped.join(split, ["band", "value"]).groupBy("node", "component").agg(F.max(F.col("component") != F.col("main")).alias("aside"))
+    across = _share_rare_shingles(scratch.save(sets.join(apart, "node"), "apart"), percent)
     more = confirmed(across.join(to_leader, ["a", "b"], "left_anti"), "more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more), scratch, "all-groups")
