@@ -88,7 +88,7 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once all 200-byte strings that occur again anywhere are cut."""
     cut = substring_dedup.remove_repeated_strings(table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

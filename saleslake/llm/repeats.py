@@ -44,14 +44,13 @@ class Buckets:
     def _shift(start: int, stop: int) -> np.ndarray:
         return _powers(pow(_BASE, -1, 1 << 64))[start:stop]
 
-    def strings(self, first: int, size: int) -> np.ndarray:
-        """Identifiers of the LENGTH bytes from each of ``size`` starts on.
+    def strings(self, starts: np.ndarray) -> np.ndarray:
+        """Identifiers of the LENGTH bytes from each start on.
 
         A bucket of GRAM bytes is refined by the bucket found at the later
         offset where the string's last GRAM bytes begin.
         """
-        later = first + LENGTH - GRAM
-        return mix(self.gram[first : first + size] * _STEP + self.gram[later : later + size])
+        return mix(self.gram[starts] * _STEP + self.gram[starts + LENGTH - GRAM])
 
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Runs of string starts that share an anchor: first start, count, anchor, and identifier of the run's bytes.
