@@ -128,8 +128,20 @@ def quarantine_counts(quarantines: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
+def _missing_in_feed(feed: DataFrame, c: FeedContract) -> DataFrame:
+    nulls = F.create_map(*[x for k in c.required for x in (F.lit(k), F.count_if(F.col(k).isNull()))])
+    counted = feed.agg(nulls.alias("missing"), F.count(F.lit(1)).alias("rows"))
+    return counted.select(F.lit(c.source).alias("source"), F.explode("missing").alias("column_name", "missing"), "rows")
+
+
 def missing_keys(feeds: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
-    """Nulls in each required id column, counted on the unfiltered feeds."""
+    """Nulls in each required id column, counted on the unfiltered feeds.
+
+    Feeds are scanned for their id columns alone, with one row per task
+    shuffled; profiles that are at hand already are reused.
+    """
+    if not isinstance(feeds, DataFrame):
+        return union_all([_missing_in_feed(feed, CONTRACTS[s]) for s, feed in feeds.items()])
     return _profiles(feeds).select(
         "source", F.explode("missing").alias("column_name", "missing"), F.col("read").alias("rows"))
 
@@ -352,7 +364,11 @@ def orphan_records(orders: DataFrame, items: DataFrame, fact: DataFrame, retaile
 
 
 def reconcile_revenue(orders: DataFrame, items: DataFrame, fact: DataFrame) -> DataFrame:
-    """Accepted item value = fact sales + collapsed lines + orphan lines."""
+    """Accepted item value = fact sales + collapsed lines + orphan lines.
+
+    A surviving line without a price counts 0, so priced lines that it
+    collapsed still count.
+    """
     money = to_money(F.col("price"))
     order_ids = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
     per_sku = (
@@ -366,7 +382,7 @@ def reconcile_revenue(orders: DataFrame, items: DataFrame, fact: DataFrame) -> D
     totals = j.agg(
         F.sum("_items").cast(MONEY_TOTAL).alias("items_value"),
         F.sum("sales_value").cast(MONEY_TOTAL).alias("fact_value"),
-        F.sum(F.when(has_order, F.col("_items") - F.col("sales_value"))).cast(MONEY_TOTAL).alias("collapsed_value"),
+        F.sum(F.when(has_order, F.col("_items") - F.coalesce("sales_value", F.lit(0)))).cast(MONEY_TOTAL).alias("collapsed_value"),
         F.sum(F.when(~has_order, F.col("_items"))).cast(MONEY_TOTAL).alias("orphan_value"),
     )
     def z(name: str) -> Column:

@@ -19,7 +19,7 @@ DEFAULT_BATCH_ID = "batch_001"
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(microsecond=0)
+    return datetime.now(timezone.utc)
 
 
 @dataclass(frozen=True)

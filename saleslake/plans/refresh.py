@@ -120,8 +120,17 @@ def silver_layer(spark: SparkSession, store: TableStore, run: RunContext,
 
 
 def append_audit(audit: DataFrame, store: TableStore) -> int:
-    """Append run-log rows to the audit table; earlier runs' rows stay."""
-    return store.write(audit, AUDIT_TABLE, "audit", mode="append")["rows"]
+    """Add a run's rows to the audit table; returns how many the run has there.
+
+    Rows of other runs stay.  A rerun with the same run time adds only the
+    sources and batches that it has not logged yet, so their key stays unique.
+    """
+    if not store.exists(AUDIT_TABLE):
+        return store.write(audit, AUDIT_TABLE, "audit", mode="append")["rows"]
+    key = ["run_ts", "source", "batch_id"]
+    known = store.read(AUDIT_TABLE).select(*key)
+    store.write(audit.join(known, key, "left_anti").select(*audit.columns), AUDIT_TABLE, "audit", mode="append")
+    return store.read(AUDIT_TABLE).join(audit.select("run_ts").distinct(), "run_ts", "left_semi").count()
 
 
 def refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], store: TableStore,

@@ -3,8 +3,9 @@
 Each function takes a session and the folder holding the landed feed tables
 (``customer_feed``, ``order_feed``, ``order_item_feed``, ``payment_feed``,
 ``product_feed``, ``seller_feed`` and ``landed_files``, one Parquet table
-each) and returns a DataFrame.  Queries that only define a table are lazy;
-the jobs at the end (refreshes, audit, merges) write to the table store.
+each) and returns a DataFrame.  Queries named for a table of the layers
+write it, tagged, to the table store and return what was stored, as do the jobs
+at the end (refreshes, audit); all others are lazy.
 """
 
 from __future__ import annotations
@@ -19,84 +20,107 @@ from saleslake.operators import merge as M
 from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
 from saleslake.plans import refresh as R
+from saleslake.sources.contracts import CONTRACTS
 from saleslake.sources.tables import TableStore
 
+
+
+def _stored(spark: SparkSession, df: DataFrame, table: str, quality: str) -> DataFrame:
+    """Write ``df`` as a tagged table in a database of its own and return the stored rows."""
+    store = TableStore(spark, f"saleslake_{table}")
+    store.write(df, table, quality)
+    return store.read(table)
+
+
+def _bronze(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Write a feed's accepted and rejected rows in one run; return the accepted ones."""
+    L = Layers(spark, data_dir)
+    table = CONTRACTS[source].bronze_table
+    store = TableStore(spark, f"saleslake_{table}")
+    R.write_bronze_source(L.feed(source), source, store, L.run)
+    return store.read(table)
+
+
+def _quarantine(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    return _stored(spark, Layers(spark, data_dir).quarantine(source), CONTRACTS[source].quarantine_table, "bronze_quarantine")
+
+
 # ------------------------------------------------------------------ bronze
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """customers_raw: accepted customers, one row per distinct landed tuple."""
-    return Layers(spark, data_dir).bronze("customers")
+    return _bronze(spark, data_dir, "customers")
 
 
 def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """orders_raw: accepted orders (ids and purchase time present)."""
-    return Layers(spark, data_dir).bronze("orders")
+    return _bronze(spark, data_dir, "orders")
 
 
 def bronze_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """order_items_raw: accepted items (ids present, price > 0, NaN passes)."""
-    return Layers(spark, data_dir).bronze("order_items")
+    return _bronze(spark, data_dir, "order_items")
 
 
 def bronze_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """payments_raw: accepted payments (order id present, value > 0)."""
-    return Layers(spark, data_dir).bronze("payments")
+    return _bronze(spark, data_dir, "payments")
 
 
 def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """products_raw: accepted products."""
-    return Layers(spark, data_dir).bronze("products")
+    return _bronze(spark, data_dir, "products")
 
 
 def bronze_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """sellers_raw: accepted sellers."""
-    return Layers(spark, data_dir).bronze("sellers")
+    return _bronze(spark, data_dir, "sellers")
 
 
 def quarantine_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """customers_quarantine: customer rows without an id, copies kept."""
-    return Layers(spark, data_dir).quarantine("customers")
+    return _quarantine(spark, data_dir, "customers")
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """orders_quarantine: order rows missing the order or customer id."""
-    return Layers(spark, data_dir).quarantine("orders")
+    return _quarantine(spark, data_dir, "orders")
 
 
 def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """order_items_quarantine: item rows missing an id or priced <= 0."""
-    return Layers(spark, data_dir).quarantine("order_items")
+    return _quarantine(spark, data_dir, "order_items")
 
 
 def quarantine_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """payments_quarantine: payments missing the order id or valued <= 0."""
-    return Layers(spark, data_dir).quarantine("payments")
+    return _quarantine(spark, data_dir, "payments")
 
 
 def quarantine_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """products_quarantine: product rows without an id."""
-    return Layers(spark, data_dir).quarantine("products")
+    return _quarantine(spark, data_dir, "products")
 
 
 def quarantine_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """sellers_quarantine: seller rows without an id."""
-    return Layers(spark, data_dir).quarantine("sellers")
+    return _quarantine(spark, data_dir, "sellers")
 
 
 # ------------------------------------------------------------------ silver
 
 
 def retailer_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).retailers
+    return _stored(spark, Layers(spark, data_dir).retailers, "silver_retailer_master", "silver")
 
 
 def distributor_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).distributors
+    return _stored(spark, Layers(spark, data_dir).distributors, "silver_distributor_master", "silver")
 
 
 def sku_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).skus
+    return _stored(spark, Layers(spark, data_dir).skus, "silver_sku_master", "silver")
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +128,11 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).fact
+    return _stored(spark, Layers(spark, data_dir).fact, "silver_sales_transactions", "silver")
 
 
 def quarantine_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).sales_quarantine
+    return _stored(spark, Layers(spark, data_dir).sales_quarantine, "silver_quarantine_sales", "silver_quarantine")
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +192,7 @@ def kpi_avg_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.monthly_summary(Layers(spark, data_dir).fact)
+    return _stored(spark, K.monthly_summary(Layers(spark, data_dir).fact), "kpi_monthly", "gold")
 
 
 def kpi_quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +286,7 @@ def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.reconcile_rows(Layers(spark, data_dir).all_feeds())
+    return _stored(spark, Q.reconcile_rows(Layers(spark, data_dir).all_feeds()), "reconcile_rows", "gold")
 
 
 def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from saleslake import queries as Q
 from saleslake.layers import Layers
+from saleslake.operators import kpis as K
 
 
 def _plan(df) -> str:
@@ -9,20 +10,28 @@ def _plan(df) -> str:
 
 
 def test_no_python_evaluation_in_any_query(spark, sf_small):
-    for name in ("sales_fact", "kpi_monthly_summary", "revenue_variance", "schema_drift", "reconcile_revenue",
+    fact = Layers(spark, sf_small).fact
+    for stored in (fact, K.monthly_summary(fact)):
+        assert "EvalPython" not in _plan(stored) and "PythonUDF" not in _plan(stored)
+    for name in ("revenue_variance", "schema_drift", "reconcile_revenue",
                  "sku_velocity", "top_skus_revenue", "dq_duplicates"):
         plan = _plan(getattr(Q, name)(spark, sf_small))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf_small):
-    plan = _plan(Q.quarantine_payments(spark, sf_small))
+    plan = _plan(Layers(spark, sf_small).quarantine("payments"))
     assert "PushedFilters: [Or(IsNull(order_id),LessThanOrEqual(payment_value,0.0))]" in plan
     plan = _plan(Layers(spark, sf_small).fact)
     assert "ReadSchema: struct<order_id:string,customer_id:string,order_status:string," \
            "order_purchase_timestamp:timestamp>" in plan
 
 
+def test_missing_keys_reads_ids_only(spark, sf_small):
+    plan = _plan(Q.dq_missing_keys(spark, sf_small))
+    assert "ReadSchema: struct<order_id:string,customer_id:string>" in plan and "hashpartitioning" not in plan
+
+
 def test_fact_reduces_both_sides_before_the_join(spark, sf_small):
     plan = _plan(Layers(spark, sf_small).fact)
     # Partial aggregation of items and orders happens below the join.

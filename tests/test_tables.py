@@ -35,5 +35,8 @@ def test_refresh_rerun_gives_equal_tables(spark, sf_small):
     assert first == second
     assert sorted(map(tuple, store.read("silver_sales_transactions").collect()), key=str) == snapshot
     assert store.quality("orders_raw") == "bronze" and store.quality("kpi_monthly") == "gold"
-    # The audit table is appended to: two runs, two sets of rows.
+    # A rerun with the same run time leaves one row per source and batch; another run adds its own.
+    assert store.read(R.AUDIT_TABLE).count() == first[R.AUDIT_TABLE]
+    later = RunContext(datetime(2025, 1, 13, 3, 0, tzinfo=timezone.utc))
+    R.refresh(spark, {s: feeds[s] for s in SOURCES}, store, later)
     assert store.read(R.AUDIT_TABLE).count() == 2 * first[R.AUDIT_TABLE]
