@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from saleslake.llm.scratch import Scratch
@@ -45,15 +46,13 @@ class LanguageModel:
         return np.zeros(len(self.languages))
 
 
-def _log_table(rows: list, languages: list[str], totals: dict) -> tuple[dict[str, int], np.ndarray]:
+def _log_table(rows: pa.Table, languages: list[str], totals: dict) -> tuple[dict[str, int], np.ndarray]:
     """Rows (lang, key, n) as a row number per key and log((n + 0.5) / (total + 1)) per language."""
-    index: dict[str, int] = {}
-    for _, key, _ in rows:
-        index.setdefault(key, len(index))
+    keys = rows.column(1).combine_chunks().dictionary_encode()
+    index = {key: i for i, key in enumerate(keys.dictionary.to_pylist())}
     count = np.full((len(index), len(languages)), 0.5)
-    column = {lang: i for i, lang in enumerate(languages)}
-    for lang, key, n in rows:
-        count[index[key], column[lang]] += n
+    column = pc.index_in(rows.column(0), pa.array(languages, pa.string()))
+    np.add.at(count, (keys.indices.to_numpy(), column.to_numpy()), rows.column(2).to_numpy())
     return index, np.log(count / np.array([totals.get(lang, 0) + 1.0 for lang in languages]))
 
 
@@ -88,12 +87,12 @@ def train(docs: DataFrame, model_words: int = MODEL_WORDS, model_grams: int = MO
     word_totals = dict(words.groupBy("lang").agg(F.sum("n")).collect())
     gram_totals = {(lang, size): n for lang, size, n in counted.groupBy("lang", "size").agg(F.sum("n")).collect()}
     languages = sorted(word_totals)
-    known, word_logs = _log_table(top(words, "word", ["lang"], model_words).collect(), languages, word_totals)
+    known, word_logs = _log_table(top(words, "word", ["lang"], model_words).toArrow(), languages, word_totals)
     index: dict[str, int] = {}
     logs = []
-    rows = top(counted, "gram", ["lang", "size"], model_grams).collect()
+    rows = top(counted, "gram", ["lang", "size"], model_grams).toArrow()
     for size in GRAM_SIZES:
-        own, table = _log_table([r for r in rows if len(r[1]) == size], languages, {lang: gram_totals.get((lang, size), 0) for lang in languages})
+        own, table = _log_table(rows.filter(pc.equal(pc.utf8_length(rows.column(1)), size)), languages, {lang: gram_totals.get((lang, size), 0) for lang in languages})
         before = len(index)
         index.update({gram: before + i for gram, i in own.items()})
         logs.append(table)
