@@ -71,7 +71,9 @@ class Layers:
 
     @cached_property
     def sales_quarantine(self) -> DataFrame:
-        return S.quarantine_sales(self.order_lines)
+        # Failing items are few: picked before the join, cleared of copies after it.
+        items = S.failing_sales_rules(self.accepted("order_items"))
+        return S.quarantine_sales(S.order_lines(self.accepted("orders"), items).distinct())
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """Business analytics over the sales fact and the enriched fact.
 
-Everything is aggregated first and compared afterwards: growth and alerts
-join a period's aggregate to the aggregate of the period before (a calendar
-shift, so a gap in selling days gives no prior value), and rankings use
+Everything is aggregated first and compared or joined afterwards: growth and
+alerts send each period's total to the later periods that compare with it (a
+calendar shift, so a gap in selling days gives no prior value), master
+attributes are joined to sums per id, never to fact rows, and rankings use
 per-period windows over already-aggregated rows, which Spark limits per
 partition before shuffling (``row_number() <= n``).  No step runs an
 unpartitioned window over fact rows.
@@ -24,9 +25,15 @@ def _month(col: str = "invoice_date") -> Column:
     return period_start(F.col(col), "month").alias("period_start")
 
 
-def _growth(totals: DataFrame, key: str, prior_key: Column) -> DataFrame:
-    prior = totals.select(prior_key.alias(key), F.col("sales").alias("prior_sales"))
-    return totals.join(prior, key, "left").select(
+def _growth(totals: DataFrame, key: str, next_key: Column) -> DataFrame:
+    """Each period's total beside the total of the period before it."""
+    own = F.struct(F.col(key), F.lit(True).alias("own"), "sales")
+    ahead = F.struct(next_key.alias(key), F.lit(False).alias("own"), "sales")
+    paired = totals.select(F.inline(F.array(own, ahead))).groupBy(key).agg(
+        F.bool_or("own").alias("sold"),
+        F.max(F.when(F.col("own"), F.col("sales"))).alias("sales"),
+        F.max(F.when(~F.col("own"), F.col("sales"))).alias("prior_sales"))
+    return paired.where("sold").select(
         key, "sales", "prior_sales",
         F.when(F.col("prior_sales") != 0,
                F.try_divide((F.col("sales") - F.col("prior_sales")).cast("double"),
@@ -46,28 +53,35 @@ def sales_growth_monthly(fact: DataFrame) -> DataFrame:
     return _growth(monthly, "period_start", F.add_months(F.col("period_start"), 1))
 
 
-def revenue_by(fact: DataFrame, by: Sequence[str], grain_col: Column | None = None,
-               with_lines: bool = False) -> DataFrame:
-    """Monthly revenue (exact decimal sum of sales value) by the given columns."""
-    aggs = [F.sum("sales_value").cast(SUM_TYPE).alias("revenue")]
-    if with_lines:
-        aggs.append(F.count(F.lit(1)).alias("lines"))
-    return fact.groupBy(grain_col if grain_col is not None else _month(), *by).agg(*aggs)
+def _with_region(per_retailer: DataFrame, retailers: DataFrame) -> DataFrame:
+    region = retailers.select("retailer_id", F.col("region").alias("retailer_region"))
+    return per_retailer.join(region, "retailer_id", "left")
 
 
-def revenue_by_region(enriched: DataFrame) -> DataFrame:
-    return revenue_by(enriched, ["retailer_region"])
+def revenue_by_region(fact: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Monthly revenue by the region of the retailer."""
+    per_retailer = fact.groupBy(_month(), "retailer_id").agg(F.sum("sales_value").alias("sales"))
+    return _with_region(per_retailer, retailers).groupBy("period_start", "retailer_region").agg(
+        F.sum("sales").cast(SUM_TYPE).alias("revenue"))
 
 
 def revenue_by_distributor(fact: DataFrame) -> DataFrame:
-    return revenue_by(fact, ["distributor_id"], with_lines=True)
+    """Monthly revenue (exact decimal sum of sales value) and lines by distributor."""
+    return fact.groupBy(_month(), "distributor_id").agg(
+        F.sum("sales_value").cast(SUM_TYPE).alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
 
-def avg_order_value_by_region(enriched: DataFrame) -> DataFrame:
-    """Monthly sales, invoices and average order value by retailer region."""
-    return enriched.groupBy(_month(), "retailer_region").agg(
-        F.sum("sales_value").cast(SUM_TYPE).alias("sales"),
-        F.count_distinct("invoice_id").alias("invoices"),
+def avg_order_value_by_region(fact: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Monthly sales, invoices and average order value by retailer region.
+
+    An invoice has one retailer and one date, so invoices counted per retailer
+    and month add up.
+    """
+    per_retailer = fact.groupBy(_month(), "retailer_id").agg(
+        F.sum("sales_value").alias("sales"), F.count_distinct("invoice_id").alias("invoices"))
+    return _with_region(per_retailer, retailers).groupBy("period_start", "retailer_region").agg(
+        F.sum("sales").cast(SUM_TYPE).alias("sales"),
+        F.sum("invoices").alias("invoices"),
     ).select("period_start", "retailer_region", "sales", "invoices",
              F.try_divide(F.col("sales").cast("double"), F.col("invoices").cast("double"))
              .alias("avg_order_value"))
@@ -94,14 +108,15 @@ def top_skus(fact: DataFrame, measure: str = "revenue", n: int = 10) -> DataFram
     )
 
 
-def category_contribution(enriched: DataFrame) -> DataFrame:
+def category_contribution(fact: DataFrame, skus: DataFrame) -> DataFrame:
     """Each category's share of its month's revenue."""
-    per_cat = enriched.groupBy(_month(), "category").agg(
-        F.sum("sales_value").cast(SUM_TYPE).alias("revenue"))
-    month_total = per_cat.groupBy("period_start").agg(F.sum("revenue").alias("_month_total"))
-    return per_cat.join(month_total, "period_start", "inner").select(
+    per_sku = fact.groupBy(_month(), "sku_id").agg(F.sum("sales_value").alias("sales"))
+    per_category = per_sku.join(skus.select("sku_id", "category"), "sku_id", "left").groupBy(
+        "period_start", "category").agg(F.sum("sales").cast(SUM_TYPE).alias("revenue"))
+    month_total = F.sum("revenue").over(Window.partitionBy("period_start"))
+    return per_category.select(
         "period_start", "category", "revenue",
-        F.try_divide(F.col("revenue").cast("double"), F.col("_month_total").cast("double")).alias("share"),
+        F.try_divide(F.col("revenue").cast("double"), month_total.cast("double")).alias("share"),
     )
 
 
@@ -126,16 +141,11 @@ def sales_by_channel(fact: DataFrame) -> DataFrame:
 
 def active_retailers(fact: DataFrame, grains: Sequence[str] = ("week", "month")) -> DataFrame:
     """Distinct retailers with at least one invoice, per period of each grain."""
-    parts = []
-    for grain in grains:
-        parts.append(
-            fact.groupBy(F.lit(grain).alias("grain"),
-                         period_start(F.col("invoice_date"), grain).alias("period_start"))
-            .agg(F.count_distinct("retailer_id").alias("active_retailers")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    periods = F.array(*[
+        F.struct(F.lit(grain).alias("grain"), period_start(F.col("invoice_date"), grain).alias("period_start"))
+        for grain in grains])
+    return fact.select("retailer_id", F.inline(periods)).groupBy("grain", "period_start").agg(
+        F.count_distinct("retailer_id").alias("active_retailers"))
 
 
 def repeat_retailers(fact: DataFrame) -> DataFrame:
@@ -148,12 +158,13 @@ def repeat_retailers(fact: DataFrame) -> DataFrame:
     )
 
 
-def distributor_coverage(enriched: DataFrame) -> DataFrame:
+def distributor_coverage(fact: DataFrame, retailers: DataFrame) -> DataFrame:
     """Per retailer region: distinct distributors, distinct retailers and sales."""
-    return enriched.groupBy("retailer_region").agg(
+    pairs = fact.groupBy("retailer_id", "distributor_id").agg(F.sum("sales_value").alias("sales"))
+    return _with_region(pairs, retailers).groupBy("retailer_region").agg(
         F.count_distinct("distributor_id").alias("distributors"),
         F.count_distinct("retailer_id").alias("retailers"),
-        F.sum("sales_value").cast(SUM_TYPE).alias("sales"),
+        F.sum("sales").cast(SUM_TYPE).alias("sales"),
     )
 
 
@@ -161,17 +172,18 @@ def revenue_variance(fact: DataFrame, days: int = 7, tolerance: float = 0.5) ->
     """Flag selling days whose sales stray from the mean of the selling days in
     the preceding ``days`` calendar days by more than ``tolerance`` (relative).
 
-    The baseline is built by fanning each day's total out to the ``days`` dates
-    it is a baseline for and averaging per date, a plain join and aggregate
-    that stays partitioned however long the calendar is.
+    Each day's total is sent to its own date and to the ``days`` dates it is a
+    baseline for, then averaged per date: one aggregate that stays partitioned
+    however long the calendar is.
     """
     daily = fact.groupBy("invoice_date").agg(F.sum("sales_value").cast("double").alias("sales"))
-    fanned = daily.select(
-        F.explode(F.sequence(F.date_add("invoice_date", 1), F.date_add("invoice_date", days))).alias("invoice_date"),
-        F.col("sales").alias("_s"),
-    )
-    baseline = fanned.groupBy("invoice_date").agg(F.avg("_s").alias("baseline"))
-    out = daily.join(baseline, "invoice_date", "left")
+    dates = F.sequence(F.col("invoice_date"), F.date_add("invoice_date", days))
+    own = F.col("ahead") == 0
+    out = daily.select("sales", F.posexplode(dates).alias("ahead", "invoice_date")).groupBy("invoice_date").agg(
+        F.bool_or(own).alias("sold"),
+        F.max(F.when(own, F.col("sales"))).alias("sales"),
+        F.avg(F.when(~own, F.col("sales"))).alias("baseline"),
+    ).where("sold")
     deviation = F.when(F.col("baseline") != 0,
                        F.abs(F.col("sales") - F.col("baseline")) / F.col("baseline"))
     return out.select("invoice_date", "sales", "baseline", deviation.alias("deviation")).withColumn(

@@ -354,12 +354,16 @@ def orphan_records(orders: DataFrame, items: DataFrame, fact: DataFrame, retaile
         o_ids.join(i_ids, "order_id", "left_anti").select(
             F.lit("order_without_items").alias("kind"), F.col("order_id").alias("entity_id")),
     ]
-    for kind, col, master in (("sale_unknown_retailer", "retailer_id", retailers),
-                              ("sale_unknown_distributor", "distributor_id", distributors),
-                              ("sale_unknown_sku", "sku_id", skus)):
-        ids = fact.select(col).distinct()
-        parts.append(ids.join(master.select(col), col, "left_anti").select(
-            F.lit(kind).alias("kind"), F.col(col).alias("entity_id")))
+    masters = (("sale_unknown_retailer", "retailer_id", retailers),
+               ("sale_unknown_distributor", "distributor_id", distributors),
+               ("sale_unknown_sku", "sku_id", skus))
+
+    def named(kind: str, col: str) -> list[Column]:
+        return [F.lit(kind).alias("kind"), F.col(col).alias("entity_id")]
+
+    sold = fact.select(F.inline(F.array(*[F.struct(*named(kind, col)) for kind, col, _ in masters]))).distinct()
+    known = union_all([master.select(*named(kind, col)) for kind, col, master in masters])
+    parts.append(sold.join(known, ["kind", "entity_id"], "left_anti"))
     return union_all(parts)
 
 

@@ -104,10 +104,14 @@ def sales_fact(orders: DataFrame, items: DataFrame, run_ts: datetime | None = No
     net and sales value are the price; money is rounded half up to cents and
     NaN gives null.  Rows whose retailer, distributor or SKU has no master row
     stay in the fact.
+
+    Items are dealt by order once, which serves both the grouping by SKU and
+    the join.
     """
     item_key = nulls_last_key(["order_item_id", "seller_id", "price", "freight_value"])
     best_item = (
         _sales_rule_items(items)
+        .repartition("order_id")
         .groupBy("order_id", "product_id")
         .agg(F.min(F.struct(*[k.alias(f"k{n}") for n, k in enumerate(item_key)])).alias("_i"))
         .select("order_id", "product_id",
@@ -139,11 +143,15 @@ def sales_fact(orders: DataFrame, items: DataFrame, run_ts: datetime | None = No
     )
 
 
+def failing_sales_rules(rows: DataFrame) -> DataFrame:
+    """Items or order lines without an id or with a price of 0 or less."""
+    return rows.where((F.col("price") <= 0) | F.col("order_id").isNull()
+                      | F.col("product_id").isNull() | F.col("seller_id").isNull())
+
+
 def quarantine_sales(lines: DataFrame) -> DataFrame:
     """``silver_quarantine_sales``: order lines that fail the sales rules."""
-    bad = (F.col("price") <= 0) | F.col("order_id").isNull() \
-        | F.col("product_id").isNull() | F.col("seller_id").isNull()
-    return lines.where(bad).select(*ORDER_LINE_COLUMNS, F.lit("invalid_sales_record").alias("failure_reason"))
+    return failing_sales_rules(lines).select(*ORDER_LINE_COLUMNS, F.lit("invalid_sales_record").alias("failure_reason"))
 
 
 def sales_enriched(fact: DataFrame, retailers: DataFrame, distributors: DataFrame,

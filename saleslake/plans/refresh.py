@@ -109,7 +109,7 @@ def silver_layer(spark: SparkSession, store: TableStore, run: RunContext,
     rows = [(name, "silver", n) for (name, _), n in zip(masters, counts)]
     orders, items = store.read("orders_raw"), store.read("order_items_raw")
     fact = S.sales_fact(orders, items, run.run_ts)
-    rejects = S.quarantine_sales(S.order_lines(orders, items))
+    rejects = S.quarantine_sales(S.order_lines(orders, S.failing_sales_rules(items)))
     n_fact, n_rejects = run_concurrently([
         lambda: store.write(fact, "silver_sales_transactions", "silver")["rows"],
         lambda: store.write(rejects, "silver_quarantine_sales", "silver_quarantine")["rows"],

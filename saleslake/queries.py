@@ -10,19 +10,21 @@ at the end (refreshes, audit); all others are lazy.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.layers import Layers
 from saleslake.operators import analytics as A
 from saleslake.operators import kpis as K
-from saleslake.operators import merge as M
 from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
 from saleslake.plans import refresh as R
 from saleslake.sources.contracts import CONTRACTS
 from saleslake.sources.tables import TableStore
-
+from saleslake.streaming.merge import MERGES, merge_batch
+from saleslake.streaming.versioned import VersionedTable
 
 
 def _stored(spark: SparkSession, df: DataFrame, table: str, quality: str) -> DataFrame:
@@ -216,11 +218,13 @@ def sales_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_order_value_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.avg_order_value_by_region(Layers(spark, data_dir).enriched)
+    L = Layers(spark, data_dir)
+    return A.avg_order_value_by_region(L.fact, L.retailers)
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.revenue_by_region(Layers(spark, data_dir).enriched)
+    L = Layers(spark, data_dir)
+    return A.revenue_by_region(L.fact, L.retailers)
 
 
 def revenue_by_distributor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +240,8 @@ def top_skus_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.category_contribution(Layers(spark, data_dir).enriched)
+    L = Layers(spark, data_dir)
+    return A.category_contribution(L.fact, L.skus)
 
 
 def sku_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +261,8 @@ def repeat_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distributor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.distributor_coverage(Layers(spark, data_dir).enriched)
+    L = Layers(spark, data_dir)
+    return A.distributor_coverage(L.fact, L.retailers)
 
 
 def revenue_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,12 +325,21 @@ def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.contract_violations(Layers(spark, data_dir).all_feeds())
 
 
+def _lossless_split(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Write accepted rows to one table and rejected rows, with reasons, to another; return both."""
+    split = Q.lossless_split(Layers(spark, data_dir).feed(source), source)
+    store = TableStore(spark, f"saleslake_split_{source}")
+    store.write(split.where("accepted"), f"{source}_accepted", "bronze")
+    store.write(split.where("NOT accepted"), f"{source}_rejected", "bronze_quarantine")
+    return store.read(f"{source}_accepted").unionByName(store.read(f"{source}_rejected"))
+
+
 def lossless_split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.lossless_split(Layers(spark, data_dir).feed("orders"), "orders")
+    return _lossless_split(spark, data_dir, "orders")
 
 
 def lossless_split_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.lossless_split(Layers(spark, data_dir).feed("order_items"), "order_items")
+    return _lossless_split(spark, data_dir, "order_items")
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,27 +400,38 @@ def expectation_metrics(spark: SparkSession, data_dir: str, database: str = "sal
 
 
 # ------------------------------------------------------------------ merges
-# Merging every landed file into an empty table at once gives the same table
-# as merging them one by one (see saleslake.operators.merge); the streaming
-# jobs in saleslake.streaming merge file by file into stored tables.
+# Merging all landed files at once gives the same table as merging them one by
+# one (see saleslake.operators.merge); the streaming jobs merge file by file.
+
+
+def _upsert(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Merge a folder's landed rows into its stored table; return the table.
+
+    Each landing folder has tables of its own.  A version is named for the
+    newest landing merged, so a replay rewrites it with equal rows.
+    """
+    feed = Layers(spark, data_dir).feed(MERGES[kind][0])
+    newest = feed.agg(F.unix_seconds(F.max("landed_at"))).first()[0] or 0
+    store = TableStore(spark, f"saleslake_merged_{zlib.crc32(data_dir.rstrip('/').encode()):08x}")
+    table = VersionedTable(store, kind, "silver")
+    merge_batch(table, kind, feed, newest)
+    return table.current(before=newest + 1)
 
 
 def retailer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    L = Layers(spark, data_dir)
-    return M.merge_place_master(None, M.place_updates(L.feed("customers"), "customers"), "retailer_id")
+    return _upsert(spark, data_dir, "retailer_master")
 
 
 def distributor_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    L = Layers(spark, data_dir)
-    return M.merge_place_master(None, M.place_updates(L.feed("sellers"), "sellers"), "distributor_id")
+    return _upsert(spark, data_dir, "distributor_master")
 
 
 def sku_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.merge_sku_master(None, M.sku_updates(Layers(spark, data_dir).feed("products")))
+    return _upsert(spark, data_dir, "sku_master")
 
 
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.merge_order_status(None, M.order_updates(Layers(spark, data_dir).feed("orders")))
+    return _upsert(spark, data_dir, "order_status")
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,12 @@ def test_fact_reduces_both_sides_before_the_join(spark, sf_small):
 def test_top_k_is_limited_per_partition(spark, sf_small):
     plan = _plan(Q.top_skus_revenue(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_fact_shuffles_each_side_once(spark, sf_small):
+    assert _plan(Layers(spark, sf_small).fact).count("Exchange hashpartitioning") == 2
+
+
+def test_period_comparisons_build_the_fact_once(spark, sf_small):
+    for name in ("sales_growth_daily", "sales_growth_monthly", "revenue_variance", "active_retailers"):
+        assert _plan(getattr(Q, name)(spark, sf_small)).count("FileScan parquet") == 2, name

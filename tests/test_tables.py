@@ -1,5 +1,6 @@
 from datetime import datetime, timezone
 
+from saleslake import queries as Q
 from saleslake.plans import refresh as R
 from saleslake.plans.context import RunContext
 from saleslake.sources.feeds import Feeds
@@ -40,3 +41,18 @@ def test_refresh_rerun_gives_equal_tables(spark, sf_small):
     later = RunContext(datetime(2025, 1, 13, 3, 0, tzinfo=timezone.utc))
     R.refresh(spark, {s: feeds[s] for s in SOURCES}, store, later)
     assert store.read(R.AUDIT_TABLE).count() == 2 * first[R.AUDIT_TABLE]
+
+
+def test_replaying_landed_rows_leaves_the_merged_table_equal(spark, odd_dir):
+    first = Q.order_status_upsert(spark, odd_dir)
+    rows = sorted(map(tuple, first.collect()), key=str)
+    again = Q.order_status_upsert(spark, odd_dir)
+    assert sorted(map(tuple, again.collect()), key=str) == rows
+    assert len({r[0] for r in rows}) == len(rows) > 0
+
+
+def test_split_stores_accepted_and_rejected_rows(spark, odd_dir):
+    total = Q.lossless_split_orders(spark, odd_dir).count()
+    accepted, rejected = (spark.table(f"saleslake_split_orders.orders_{part}") for part in ("accepted", "rejected"))
+    assert accepted.where("failed_rules IS NOT NULL").isEmpty() and rejected.where("failed_rules IS NULL").isEmpty()
+    assert accepted.count() + rejected.count() == total == spark.read.parquet(f"{odd_dir}/order_feed.parquet").count()
