@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.text import standard_lower, standard_upper
@@ -101,6 +101,25 @@ def merge_sku_master(current: DataFrame | None, updates: DataFrame) -> DataFrame
     return pick_winner(rows, ["sku_id"], order, ["sku_id", "category", "updated_at"])
 
 
+def master_history(customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Every (city, region) a retailer or distributor has had, and from when to when.
+
+    Each landing of an id sets one state, its smallest (city, region), nulls
+    last.  A state that a later landing repeats goes on; ``valid_to`` is null
+    for the current one.
+    """
+    parties = [("retailer", place_updates(customers, "customers").withColumnRenamed("retailer_id", "party_id")),
+               ("distributor", place_updates(sellers, "sellers").withColumnRenamed("distributor_id", "party_id"))]
+    rows = parties[0][1].withColumn("party", F.lit(parties[0][0])).unionByName(
+        parties[1][1].withColumn("party", F.lit(parties[1][0])))
+    states = pick_winner(rows, ["party", "party_id", "updated_at"], _asc_nulls_last(["city", "region"]), ["city", "region"])
+    landings = Window.partitionBy("party", "party_id").orderBy("updated_at")
+    place = F.struct("city", "region")
+    changed = states.withColumn("changed", ~F.lag(place).over(landings).eqNullSafe(place)).where("changed")
+    return changed.select("party", "party_id", "city", "region", F.col("updated_at").alias("valid_from"),
+                          F.lead("updated_at").over(landings).alias("valid_to"))
+
+
 # ------------------------------------------------------------ order status
 
 def order_updates(feed: DataFrame) -> DataFrame:

@@ -444,6 +444,28 @@ def check_missing(entry: Column, rows: Column, max_rate: float) -> Column:
                     F.coalesce(share <= max_rate, F.lit(True)).alias("passed"))
 
 
+# ---------------------------------------------------------------- worklists
+
+def quarantine_remediation(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Rejected orders, items and payments, and when a valid version of each landed.
+
+    One row per (source, order_id, line_no) with a rejected row; ``accepted_at``
+    is null while the record is open.  Records without an order id, and lines
+    without a number, cannot be matched and stay open.
+    """
+    lines = {"orders": F.lit(None), "order_items": F.col("order_item_id"), "payments": F.col("payment_sequential")}
+    rows = union_all([
+        feeds[source].select(F.lit(source).alias("source"), "order_id", line.cast("int").alias("line_no"),
+                             "landed_at", holds(CONTRACTS[source].accept()).alias("valid"))
+        for source, line in lines.items()])
+    known = F.col("order_id").isNotNull() & ((F.col("source") == "orders") | F.col("line_no").isNotNull())
+    return rows.groupBy("source", "order_id", "line_no").agg(
+        F.count_if(~F.col("valid")).alias("rejected_rows"),
+        F.max(F.when(~F.col("valid"), F.col("landed_at"))).alias("last_rejected_at"),
+        F.min(F.when(F.col("valid") & known, F.col("landed_at"))).alias("accepted_at"),
+    ).where("rejected_rows > 0")
+
+
 # ---------------------------------------------------------------- payments
 
 def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame,

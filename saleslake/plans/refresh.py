@@ -24,6 +24,7 @@ from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
 from saleslake.plans.context import RunContext
 from saleslake.sources.contracts import CONTRACTS, SOURCES
+from saleslake.sources.feeds import csv_feeds
 from saleslake.sources.tables import TableStore
 
 REPORT_SCHEMA = "table_name string, quality string, row_count bigint"
@@ -147,3 +148,8 @@ def refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], store: TableSto
     audited = append_audit(Q.run_audit(feeds, run.run_ts), store)
     audit_report = _report(spark, [(AUDIT_TABLE, "audit", audited)])
     return bronze_report.unionByName(silver_report).unionByName(gold_report).unionByName(audit_report)
+
+
+def refresh_from_csv(spark: SparkSession, csv_dir: str, store: TableStore, run: RunContext) -> DataFrame:
+    """:func:`refresh` straight from landed CSV files; each row also names the run's batch id."""
+    return refresh(spark, csv_feeds(spark, csv_dir), store, run).withColumn("batch_id", F.lit(run.batch_id))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from saleslake.layers import Layers
 from saleslake.operators import analytics as A
 from saleslake.operators import kpis as K
+from saleslake.operators import merge as M
 from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
 from saleslake.plans import refresh as R
@@ -434,6 +435,17 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert(spark, data_dir, "order_status")
 
 
+def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city and region a retailer or distributor has had, with its dates."""
+    L = Layers(spark, data_dir)
+    return M.master_history(L.feed("customers"), L.feed("sellers"))
+
+
+def quarantine_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worklist of rejected records and whether a valid version has landed."""
+    return Q.quarantine_remediation(Layers(spark, data_dir).all_feeds())
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice, accepted payments against the value of all its unit lines."""
     L = Layers(spark, data_dir)

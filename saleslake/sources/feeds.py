@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions.names import normalize_columns
-from saleslake.sources.contracts import FEED_LINEAGE, FeedContract, contract
+from saleslake.sources.contracts import FEED_LINEAGE, SOURCES, FeedContract, contract
 
 LANDED_FILES = "landed_files"
 
@@ -103,6 +103,7 @@ def scan_csv(
     df = (
         spark.read.schema(c.schema)
         .option("header", "true")
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .option("ignoreLeadingWhiteSpace", "false")
@@ -120,6 +121,11 @@ def scan_csv(
     )
 
 
+def csv_feeds(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
+    """All feeds of a folder that holds one sub-folder of landed CSV files per source."""
+    return {source: scan_csv(spark, os.path.join(csv_dir, source), source) for source in SOURCES}
+
+
 def scan_csv_as_text(spark: SparkSession, path: str, source: str) -> DataFrame:
     """Scan CSV files of one source with every column as a string, so that the
     contract checks can see values that would not parse."""
@@ -128,6 +134,7 @@ def scan_csv_as_text(spark: SparkSession, path: str, source: str) -> DataFrame:
     df = (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("escape", '"')
         .option("recursiveFileLookup", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

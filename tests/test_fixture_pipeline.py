@@ -11,8 +11,11 @@ from saleslake.operators import bronze as B
 from saleslake.operators import kpis as K
 from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
+from saleslake.plans.context import RunContext
+from saleslake.plans.refresh import refresh_from_csv
 from saleslake.sources.contracts import CONTRACTS, SOURCES
 from saleslake.sources.feeds import scan_csv
+from saleslake.sources.tables import TableStore
 from tests.fixture_feeds import write_fixture
 
 RUN_TS = datetime(2024, 2, 5, 3, 0, tzinfo=timezone.utc)
@@ -182,3 +185,21 @@ def test_payment_reconciliation(feeds, layers):
         "o3": (d("17.00"), None, "unpaid"),
         "o4": (d("33.00"), None, "unpaid"),
     }
+
+
+def test_refresh_from_csv_files(spark, scratch):
+    write_fixture(scratch + "/csv-refresh")
+    store = TableStore(spark, "t_csv_refresh")
+    report = refresh_from_csv(spark, scratch + "/csv-refresh/landing", store, RunContext(RUN_TS, "night_7")).collect()
+    assert {r["batch_id"] for r in report} == {"night_7"}
+    rows = {r["table_name"]: r["row_count"] for r in report}
+    assert (rows["customers_raw"], rows["orders_raw"], rows["order_items_raw"]) == (4, 5, 8)
+    assert (rows["orders_quarantine"], rows["order_items_quarantine"], rows["payments_quarantine"]) == (2, 5, 2)
+    assert rows["silver_retailer_master"] == 3 and store.quality("kpi_monthly") == "gold"
+
+
+def test_quoted_empty_field_is_null(spark, tmp_path):
+    # Made-up rows.
+    (tmp_path / "sellers_raw.000.csv").write_text('a,b,c,d\ns1,1,"",nb\n"",2,"He said ""hi"", twice",xx\n')
+    rows = sorted(map(tuple, scan_csv(spark, str(tmp_path), "sellers").select("seller_id", "seller_city").collect()), key=str)
+    assert rows == [("s1", None), (None, 'He said "hi", twice')]
