@@ -118,7 +118,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     scratch.drop("runs", "counted", "kinds")
 
     asked = marked.where((F.size("samples") > 0) | (F.size("once") > 0)).select("key", F.col("samples").alias("again"), "once")
-    strings = texts.join(asked, "key").select("key", "text", "again", "once").mapInArrow(_strings_of_runs, "string long, key long, start long, alone boolean")
+    # With doc_id, this side needs the columns of the last join, so Spark shuffles the texts once for both.
+    strings = texts.join(asked, "key").select("key", "doc_id", "text", "again", "once").mapInArrow(_strings_of_runs, "string long, key long, start long, alone boolean")
     repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     starts = strings.where("alone").join(repeated, "string").groupBy("key").agg(F.collect_set("start").alias("starts"))
     everything = texts.join(marked.select("key", "again"), "key", "left").join(starts, "key", "left")
