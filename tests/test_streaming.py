@@ -3,6 +3,7 @@
 import os
 import tempfile
 from datetime import datetime, timezone
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from saleslake.sources.contracts import CONTRACTS
 from saleslake.sources.feeds import scan_csv
 from saleslake.sources.tables import TableStore
 from saleslake.streaming.bronze import start_bronze_stream
-from saleslake.streaming.daily_sales import DAILY_TABLE, daily_sales, start_daily_sales_stream
+from saleslake.streaming.daily_sales import DAILY_TABLE, apply_rows, daily_sales, start_daily_sales_stream
 from saleslake.streaming.landing import read_landing_csv
 from saleslake.streaming.merge import merge_batch, start_merge_stream
 from saleslake.streaming.versioned import VersionedTable
@@ -111,9 +112,9 @@ def test_daily_sales_stream_revises_past_days(spark, scratch):
          "o2,2,p3,s2,,5.00,\no2,3,p4,s2,,9.00,1.00\n", ITEM_HEADER)
     land(landing, "orders", "2024-03-11", "o2,c2,shipped,2024-01-06 23:59:59,,,,\n", ORDER_HEADER)
     q = start_daily_sales_stream(spark, os.path.join(landing, "orders"), os.path.join(landing, "order_items"),
-                                 store, os.path.join(base, "ck"), files_per_trigger=1, partitions=2,
-                                 reader=read_landing_csv)
+                                 store, os.path.join(base, "ck"), files_per_trigger=1, reader=read_landing_csv)
     q.awaitTermination()
+    assert len(VersionedTable(store, DAILY_TABLE, "gold").versions()) == 2  # older ones are removed
     streamed = {tuple(r) for r in daily_sales(VersionedTable(store, DAILY_TABLE, "gold").current()).collect()}
 
     orders = scan_csv(spark, os.path.join(landing, "orders"), "orders")
@@ -123,3 +124,19 @@ def test_daily_sales_stream_revises_past_days(spark, scratch):
         F.sum("sales_value").cast("decimal(28,2)"), F.count(F.lit(1)), F.count_distinct("invoice_id")).collect()}
     assert streamed == batch
     assert len(streamed) == 2  # o3 never gets an order
+
+
+def test_repeated_micro_batch_counts_daily_sales_once(spark, scratch):
+    # Made-up rows: an unpriced line (NaN) and a line whose order moves to another day.
+    store = TableStore(spark, "s_daily_replay", root=run_dir(scratch, "daily-replay"))
+    table = VersionedTable(store, DAILY_TABLE, "gold")
+    schema = ("order_id string, order_purchase_timestamp timestamp, customer_id string, order_status string, "
+              "product_id string, order_item_id int, seller_id string, price double, freight_value double")
+    later, earlier = (datetime(2024, 1, day, 12, tzinfo=timezone.utc) for day in (9, 8))
+    first = [("o1", later, "c1", "approved", None, None, None, None, None),
+             ("o1", None, None, None, "p1", 1, "s1", 5.0, 1.0), ("o1", None, None, None, "p2", 2, "s1", float("nan"), 1.0)]
+    second = [("o1", earlier, "c1", "approved", None, None, None, None, None)]
+    for batch_id, rows in ((0, first), (1, second), (1, second)):
+        apply_rows(table, spark.createDataFrame(rows, schema), batch_id)
+    got = [tuple(r) for r in daily_sales(table.current()).collect()]
+    assert got == [(earlier.date(), Decimal("5.00"), 2, 1)]
