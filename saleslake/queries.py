@@ -21,6 +21,7 @@ from saleslake.operators import kpis as K
 from saleslake.operators import merge as M
 from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
+from saleslake.operators.analytics import service as V
 from saleslake.plans import refresh as R
 from saleslake.sources.contracts import CONTRACTS
 from saleslake.sources.tables import TableStore
@@ -270,6 +271,24 @@ def revenue_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.revenue_variance(Layers(spark, data_dir).fact, days=7, tolerance=0.5)
 
 
+def distributor_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly service level of each distributor, by the current state of its orders."""
+    L = Layers(spark, data_dir)
+    states = M.merge_order_status(None, M.order_updates(L.feed("orders")))
+    return V.distributor_service(states, L.accepted("order_items"))
+
+
+def sku_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs bought together, for assortment and promotion planning."""
+    return V.sku_affinity(Layers(spark, data_dir).fact)
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each landed batch changed reported monthly sales, to reconcile old reports with new ones."""
+    L = Layers(spark, data_dir)
+    return V.sales_restatements(L.accepted("orders"), L.accepted("order_items"))
+
+
 # ----------------------------------------------------------------- quality
 
 
