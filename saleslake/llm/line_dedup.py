@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, functions as F
 from saleslake.llm.scratch import Scratch
 from saleslake.llm.text import chunks, hashes_and_starts, mix
 
-MIN_WORDS = 3
 MIN_WORDS_TO_DIFFER = 8
 
 _BASE = 0xD1342543DE82EF95
@@ -38,7 +37,7 @@ class WordRuns:
 
 
 def _line_rows(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Row of the batch, line number, word count, line hash and the four half-line hashes of each line with enough words."""
+    """Row of the batch, line number, word count, line hash and the four half-line hashes of each line with a word."""
     texts = [t or "" for t in part.column("text").to_pylist()]
     raw = "\n".join(texts).encode()
     words, starts = hashes_and_starts(raw)
@@ -48,7 +47,7 @@ def _line_rows(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     lines = np.array([t.count("\n") + 1 for t in texts])
     row = np.repeat(np.arange(len(texts)), lines)
     number = np.arange(len(row)) - np.repeat(np.cumsum(lines) - lines, lines)
-    use = end - first >= MIN_WORDS
+    use = end > first
     first, end, row, number = first[use], end[use], row[use], number[use]
     n = end - first
     runs = WordRuns(words)
@@ -139,9 +138,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Adds n_lines and n_removed.  A line goes if an earlier one has the same
     words, or, from MIN_WORDS_TO_DIFFER words on, differs by one word changed,
     added or left out.  Earlier means a smaller doc_id (null last), then the
-    line's place.  Words are separated by white space, A-Z taken as a-z.  Lines
-    of fewer than MIN_WORDS words always stay, so do empty and null texts; rows
-    equal in id and text are the same document and keep the same lines.
+    line's place.  Words are separated by white space, A-Z taken as a-z, so a
+    line of a script without spaces is one word.  Lines without a word always
+    stay, so do null texts; rows equal in id and text are the same document and
+    keep the same lines.
 
     Equal lines are reduced to their first occurrence.  Only lines that share
     a half with another can be one word away from it: these are spelled out

@@ -79,11 +79,20 @@ def test_line_dedup(spark):
     cut = line_dedup.remove_repeated_lines(docs)
     assert cut.columns == [*docs.columns, "n_lines", "n_removed"]
     assert {(r.doc_id, r.text, r.n_removed) for r in cut.collect()} == {
-        (1, rows[0][1], 0), (2, "keep this very line", 1), (3, "", 1), (4, "", 1), (5, rows[4][1], 0), (6, None, 0), (7, "", 0), (None, "", 1),
+        (1, f"{line}\nshort one", 1), (2, "keep this very line", 1), (3, "", 1), (4, "", 1), (5, rows[4][1], 0), (6, None, 0), (7, "", 0), (None, "", 1),
     }
     assert cut.count() == len(rows) and line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_removes_copies_of_any_length(spark):
+    unspaced = "今日は朝から雨が降っていたので駅まで歩かずにバスに乗った"
+    rows = [(1, f"Menu\n\n{unspaced}\nRead more\nMenu"), (2, f"menu\n\nread  more\nread less\n{unspaced}"), (3, f"{unspaced}。\n-")]
+    cut = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in cut.collect()} == {
+        1: (f"Menu\n\n{unspaced}\nRead more", 5, 1), 2: ("\nread less", 5, 3), 3: (rows[2][1], 2, 0),
+    }
+
+
 def test_substring_dedup_equals_brute_force(spark, odd_rows):
     shared = " ".join(words(7, 40)) + "é"
     texts = [r[1] for r in odd_rows[:9]] + ["x" * 450, f"a {shared} b", f"c {shared}", shared[:199], shared[:150] + "?" + shared[150:]]
