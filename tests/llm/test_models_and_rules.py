@@ -47,6 +47,20 @@ def test_quality_rules(spark):
     assert quality_rules.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_quality_rules_reject_short_runs_of_cells(spark):
+    # Made-up texts: sentences of a few common and many rare words, and table cells without common words.
+    rng = np.random.default_rng(3)
+    rare = ["".join(rng.choice(list("abcdefghijklmno"), 5)) for _ in range(3_000)]
+    common = "the of and to in is that it was for".split()
+    sentence = lambda: " ".join(rng.choice(common if rng.random() < 0.5 else rare) for _ in range(9)).capitalize() + "."
+    texts = [" ".join(sentence() for _ in range(8)) for _ in range(80)]
+    cells = [" | ".join(rng.choice(rare, 40)) for _ in range(4)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts + cells)], "doc_id long, text string, lang string")
+    rows = quality_rules.judge_quality(docs).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if not r.kept} == {80, 81, 82, 83}
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
