@@ -72,14 +72,16 @@ def mix_sources(
     """``docs`` (doc_id, source, size and any other columns) laid out along a training run.
 
     Adds source_size, target, ``taken`` (words of the document that the mix
-    takes, repeats counted) and ``position`` (0 to 1, where its first reading
-    starts; null if nothing is taken), and range-sorts by position.
+    takes, repeats counted), ``position`` (0 to 1, where its first reading
+    starts; null if nothing is taken) and ``positions`` (where each of its
+    readings starts, in order), and range-sorts by position.  All readings but
+    the last take the whole document.
 
     Each source is read as a stream of its documents in a fixed shuffled order,
     again from the start once it ends, until its target is met; the last
     document may be read in part.  Weights vary over the run: sources that
     repeat shift towards its end by ``late_growth``, the others towards its
-    start.  A document's position is where the source's cumulative demand
+    start.  A reading's position is where the source's cumulative demand
     reaches its place in the stream.  Repeated rows are separate documents;
     rows of size 0 take nothing; the order depends on ids and sizes alone, so
     reruns agree.
@@ -110,13 +112,14 @@ def mix_sources(
         .withColumn("_start", F.col("_start") + F.col("_range_start"))
     )
     goal = F.round("target").cast("long")
-    first = F.greatest(F.lit(0), F.least(F.col("size"), goal - F.col("_start")))
-    passes = [F.greatest(F.lit(0), F.least(F.col("size"), goal - k * F.col("source_size") - F.col("_start"))) for k in range(1, math.ceil(most_repeats))]
+    starts_at = [F.col("_start") + k * F.col("source_size") for k in range(math.ceil(most_repeats))]
+    readings = [F.greatest(F.lit(0), F.least(F.col("size"), goal - start)) for start in starts_at]
     growth = F.when(F.col("target") > F.col("source_size"), F.lit(float(late_growth))).otherwise(F.lit(-float(late_growth)))
-    position = demand_met_at(F.try_divide("_start", "target"), growth)
+    positions = [F.when(words > 0, F.abs(demand_met_at(F.try_divide(start, "target"), growth))) for start, words in zip(starts_at, readings, strict=True)]
     return (
-        laid.withColumn("taken", sum(passes, first))
-        .withColumn("position", F.when(F.col("taken") > 0, F.abs(position)))
+        laid.withColumn("taken", sum(readings[1:], readings[0]))
+        .withColumn("position", positions[0])
+        .withColumn("positions", F.array_compact(F.array(*positions)))
         .orderBy(F.col("position").asc_nulls_last(), "_place")
         .drop(*key, "_place", "_range", "_start", "_range_start")
     )

@@ -57,7 +57,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of 1.5 times the corpus takes, and where in the run they come."""
     docs = table(spark, data_dir, "documents").select("doc_id", "source", curriculum.word_count("text").alias("size"))
     mixed = curriculum.mix_sources(docs, curriculum.cyclic_weights())
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "position")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "position", "positions")
 
 
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,16 @@ def test_mixing_meets_its_targets(spark):
     assert mixed.where("taken > 2 * size or position not between 0 and 1").count() == 0 and mixed.count() == len(rows)
 
 
+def test_mixing_places_every_reading(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], 10) for i in range(400)], "doc_id long, source string, size long")
+    rows = curriculum.mix_sources(docs, curriculum.cyclic_weights((5, 1))).collect()
+    assert all(len(r.positions) == -(-r.taken // r.size) and r.positions == sorted(r.positions) for r in rows)
+    assert all(r.position == (r.positions[0] if r.positions else None) for r in rows)
+    # Source a is read twice, more densely towards the end of the run.
+    repeated = [p for r in rows if r.source == "a" for p in r.positions]
+    assert len(repeated) == 400 and max(repeated) > 0.99 and sum(p > 0.5 for p in repeated) > 230
+
+
 def test_url_filter(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("ok.net", "/en/", "allow")]
     urls = ["http://A.ok.net/en/1?x=1", "http://ok.net/de", "https://notok.net", "http://bad.net/#a", None, "nothing", "http://x.org/a/b?c=d"]
