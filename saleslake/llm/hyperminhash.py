@@ -9,12 +9,11 @@ ROWS = 5
 BUCKETS = BANDS * ROWS
 MANTISSA_BITS = 6
 BITS = 6 + MANTISSA_BITS
-PROBES = 32
 
 _STARTS = np.array([-(-(i << 64) // BUCKETS) for i in range(BUCKETS)], dtype=np.uint64)
 _SHIFTS = np.arange(ROWS, dtype=np.uint64) * np.uint64(BITS)
-#: For each bucket, others to borrow from when it is empty, the same in every sketch.
-_BORROW = np.random.Generator(np.random.PCG64(11)).integers(0, BUCKETS, (PROBES, BUCKETS))
+#: For each bucket (column), all buckets in the order in which it borrows when it is empty, the same in every sketch.
+_BORROW = np.random.Generator(np.random.PCG64(11)).permuted(np.tile(np.arange(BUCKETS)[:, None], BUCKETS), axis=0)
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
@@ -33,9 +32,7 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     zeros = np.minimum(65 - exponent, 63)
     own = (zeros << MANTISSA_BITS | ((fraction - 0.5) * 2 * (1 << MANTISSA_BITS)).astype(np.int64)).astype(np.uint64)
     if not full.all():
-        tries = full[_BORROW]
-        found = tries.any(0)
-        lender = np.where(found, _BORROW[tries.argmax(0), np.arange(BUCKETS)], np.flatnonzero(full)[0])
+        lender = _BORROW[full[_BORROW].argmax(0), np.arange(BUCKETS)]
         own = np.where(full, own, own[lender])
     return own
 

@@ -60,6 +60,16 @@ def test_links_equal_brute_force_around_the_threshold(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == group
 
 
+def test_short_texts_at_the_threshold_are_linked(spark):
+    # Pairs of texts with 4 and 5 shingles, 4 of them in common: exactly 80 %.
+    pairs = [words(100 + i, 6) for i in range(300)]
+    texts = [(2 * i + k, " ".join(w[: 5 + k])) for i, w in enumerate(pairs) for k in (0, 1)]
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in texts}
+    expected = {i: min(j for j in sets if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])) for i in sets}
+    found = near_duplicates.link_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == expected
+
+
 def test_sketch_estimates_similarity():
     a, b = words(5, 2_000), words(6, 200)
     x, y = (shingle_set(word_hashes(" ".join(t).encode()), 1) for t in (a, a[:1_800] + b))
