@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from saleslake.llm import curriculum, decontaminate, language_id, line_dedup, near_duplicates, quality_classifier, quality_rules, substring_dedup, token_counts, url_filter
+from saleslake.llm import curriculum, decontaminate, exact_dedup, language_id, line_dedup, near_duplicates, quality_classifier, quality_rules, substring_dedup, token_counts, url_filter
+from saleslake.llm.scratch import Scratch
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
@@ -100,3 +101,9 @@ def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document or line has, up to one changed word."""
     return line_dedup.remove_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def keep_longest_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stands for each text, white space aside, when ``documents`` is the first delivery of an index."""
+    index = exact_dedup.DigestIndex(spark, f"{Scratch(spark, 'digest-index').root}/index")
+    return exact_dedup.mark_copies(table(spark, data_dir, "documents").select("doc_id", "text"), index)
