@@ -112,6 +112,17 @@ def reconcile_rows(feeds: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
         F.col("read") == F.col("accepted") + F.col("copies_removed") + F.col("quarantined") + F.col("lost"))
 
 
+def reconcile_stored_rows(audit: DataFrame, stored: Mapping[str, int]) -> DataFrame:
+    """:func:`reconcile_rows` from a run's audit rows and the rows that it stored per source.
+
+    No feed is read or cleared of copies again.
+    """
+    totals = audit.groupBy("source").agg(*[F.sum(f"rows_{c}").alias(c) for c in ("read", "accepted", "quarantined", "lost")])
+    accepted = audit.sparkSession.createDataFrame(list(stored.items()), "source string, accepted bigint")
+    joined = accepted.join(totals.withColumnRenamed("accepted", "accepted_rows"), "source", "left")
+    return reconcile_rows(joined.fillna(0))  # nothing is logged for a source without rows
+
+
 def quarantine_rates(feeds: Mapping[str, DataFrame] | DataFrame) -> DataFrame:
     """Quarantined / (accepted + quarantined) per source; accepted after
     copies are removed, quarantined with copies kept."""

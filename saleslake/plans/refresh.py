@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions.rules import holds
@@ -35,6 +35,9 @@ BRONZE_EXPECTATIONS: dict[str, dict[str, str]] = {
 }
 
 AUDIT_TABLE = "run_audit"
+SALES_FACT = "silver_sales_transactions"
+SALES_QUARANTINE = "silver_quarantine_sales"
+MONTHLY_KPIS = "kpi_monthly"
 
 # Independent tables of one layer are written by concurrent Spark jobs, so a
 # small table does not leave the cluster idle while it is written.
@@ -93,13 +96,8 @@ def bronze_layer(spark: SparkSession, feeds: Mapping[str, DataFrame], store: Tab
     return _report(spark, rows), expectations
 
 
-def silver_layer(spark: SparkSession, store: TableStore, run: RunContext,
-                 workers: int = DEFAULT_PARALLEL_WRITES) -> DataFrame:
-    """Masters, sales fact and sales quarantine from the stored bronze tables.
-
-    The masters are written first; the fact and the sales quarantine are then
-    built from the stored order and item tables.
-    """
+def write_masters(store: TableStore, workers: int = DEFAULT_PARALLEL_WRITES) -> list[tuple[str, str, int]]:
+    """The three masters from the stored bronze tables."""
     masters = (
         ("silver_retailer_master", lambda: S.retailer_master(store.read("customers_raw"))),
         ("silver_distributor_master", lambda: S.distributor_master(store.read("sellers_raw"))),
@@ -107,19 +105,44 @@ def silver_layer(spark: SparkSession, store: TableStore, run: RunContext,
     )
     counts = run_concurrently(
         [lambda n=name, b=build: store.write(b(), n, "silver")["rows"] for name, build in masters], workers)
-    rows = [(name, "silver", n) for (name, _), n in zip(masters, counts)]
-    orders, items = store.read("orders_raw"), store.read("order_items_raw")
-    fact = S.sales_fact(orders, items, run.run_ts)
-    rejects = S.quarantine_sales(S.order_lines(orders, S.failing_sales_rules(items)))
+    return [(name, "silver", n) for (name, _), n in zip(masters, counts)]
+
+
+def write_sales_quarantine(store: TableStore) -> int:
+    """The sales quarantine from the stored order and item tables."""
+    rejects = S.quarantine_sales(S.order_lines(store.read("orders_raw"), S.failing_sales_rules(store.read("order_items_raw"))))
+    return store.write(rejects, SALES_QUARANTINE, "silver_quarantine")["rows"]
+
+
+def month_of(day: Column) -> Column:
+    """The part of a monthly table that a date belongs to."""
+    return F.date_format(day, "yyyy-MM")
+
+
+def silver_layer(spark: SparkSession, store: TableStore, run: RunContext,
+                 workers: int = DEFAULT_PARALLEL_WRITES) -> DataFrame:
+    """Masters, sales fact and sales quarantine from the stored bronze tables.
+
+    The masters are written first; the fact and the sales quarantine are then
+    built from the stored order and item tables.  The fact is kept in monthly
+    parts, so that later runs can replace single months.
+    """
+    rows = write_masters(store, workers)
+    fact = S.sales_fact(store.read("orders_raw"), store.read("order_items_raw"), run.run_ts)
     n_fact, n_rejects = run_concurrently([
-        lambda: store.write(fact, "silver_sales_transactions", "silver")["rows"],
-        lambda: store.write(rejects, "silver_quarantine_sales", "silver_quarantine")["rows"],
+        lambda: store.write(fact, SALES_FACT, "silver", part=month_of(F.col("invoice_date")))["rows"],
+        lambda: write_sales_quarantine(store),
     ], workers)
-    rows += [("silver_sales_transactions", "silver", n_fact),
-             ("silver_quarantine_sales", "silver_quarantine", n_rejects)]
+    rows += [(SALES_FACT, "silver", n_fact), (SALES_QUARANTINE, "silver_quarantine", n_rejects)]
     return _report(spark, rows)
 
 
+def write_monthly_kpis(store: TableStore) -> int:
+    """All KPIs of each month from the stored sales fact."""
+    kpis = K.monthly_summary(store.read(SALES_FACT))
+    return store.write(kpis, MONTHLY_KPIS, "gold", part=month_of(F.col("period_start")))["rows"]
+
+
 def append_audit(audit: DataFrame, store: TableStore) -> int:
     """Add a run's rows to the audit table; returns how many the run has there.
 
@@ -137,15 +160,25 @@ def append_audit(audit: DataFrame, store: TableStore) -> int:
 def refresh(spark: SparkSession, feeds: Mapping[str, DataFrame], store: TableStore,
             run: RunContext) -> DataFrame:
     """One full refresh: bronze, silver, monthly KPIs and row reconciliation,
-    then the audit rows of this run."""
+    then the audit rows of this run.
+
+    Every table that it writes has the run's batch id in the property
+    ``run_batch_id``.  The reconciliation sets the audit's counts against the
+    rows that the bronze tables really hold.
+    """
+    store.tags = {"run_batch_id": run.batch_id}
     bronze_report, _ = bronze_layer(spark, feeds, store, run)
     silver_report = silver_layer(spark, store, run)
+    audit = Q.run_audit(feeds, run.run_ts).persist()  # a row for each source and batch
+    stored = {r["table_name"]: r["row_count"] for r in bronze_report.collect()}
+    reconciled = Q.reconcile_stored_rows(audit, {s: stored[CONTRACTS[s].bronze_table] for s in SOURCES})
     gold_counts = run_concurrently([
-        lambda: store.write(K.monthly_summary(store.read("silver_sales_transactions")), "kpi_monthly", "gold")["rows"],
-        lambda: store.write(Q.reconcile_rows(feeds), "reconcile_rows", "gold")["rows"],
+        lambda: write_monthly_kpis(store),
+        lambda: store.write(reconciled, "reconcile_rows", "gold")["rows"],
     ])
-    gold_report = _report(spark, [(n, "gold", c) for n, c in zip(("kpi_monthly", "reconcile_rows"), gold_counts)])
-    audited = append_audit(Q.run_audit(feeds, run.run_ts), store)
+    gold_report = _report(spark, [(n, "gold", c) for n, c in zip((MONTHLY_KPIS, "reconcile_rows"), gold_counts)])
+    audited = append_audit(audit, store)
+    audit.unpersist()
     audit_report = _report(spark, [(AUDIT_TABLE, "audit", audited)])
     return bronze_report.unionByName(silver_report).unionByName(gold_report).unionByName(audit_report)
 

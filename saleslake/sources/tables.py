@@ -4,8 +4,12 @@ A store is one database: a folder under a root (by default the session's
 warehouse) with one sub-folder per table, declared in the session catalog as
 external Parquet tables whose ``quality`` property records the layer
 (``bronze``, ``bronze_quarantine``, ``silver``, ``silver_quarantine``,
-``gold`` or ``audit``).  Writes replace a table whole, or append for logs; an
-empty DataFrame still produces a readable, empty table with its schema.
+``gold`` or ``audit``).  Writes replace a table whole, replace some of its
+parts, or append; an empty DataFrame still produces a readable, empty table with
+its schema.
+
+A table may be kept in parts: folders for the values of an expression, such as
+the month of a sale.  The expression is no column of the table.
 """
 
 from __future__ import annotations
@@ -20,11 +24,17 @@ from saleslake.session import warehouse_dir
 
 DEFAULT_DATABASE = "saleslake"
 
+PART = "_part"
+
+# The rows of a table in parts are found in its sub-folders.
+IN_SUBFOLDERS = "recursiveFileLookup"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE, root: str | None = None):
         self.spark = spark
         self.database = database
+        self.tags: dict[str, str] = {}  # table properties that all writes set, such as the id of a run
         self.root = os.path.join((root or warehouse_dir(spark)).rstrip("/"), f"{database}.db")
         location = self.root.replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
@@ -47,23 +57,36 @@ class TableStore:
         name: str,
         quality: str,
         mode: str = "overwrite",
-        partition_by: list[str] | None = None,
+        part: Column | None = None,
         metrics: dict[str, Column] | None = None,
     ) -> dict[str, int]:
         """Store ``df`` as table ``name`` tagged with ``quality``.
 
+        With ``part`` (a string expression) the table is kept in parts, whose
+        files are balanced by size.  Mode ``parts`` replaces only the parts that
+        ``df`` has rows for; each is derived from other tables, so a write that
+        failed half-way is mended by repeating it.
+
         Returns the rows written and any extra ``metrics`` (aggregate columns),
         all measured while the rows are written, without a second pass.
         """
         obs = Observation(f"write_{self.database}_{name}")
         exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in (metrics or {}).items()]
-        writer = df.observe(obs, *exprs).write.mode(mode).format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        writer = df.observe(obs, *exprs)
+        if part is not None:
+            writer = writer.withColumn(PART, part).hint("rebalance", PART)
+        writer = writer.write.mode("overwrite" if mode == "parts" else mode).format("parquet")
+        if part is not None:
+            writer = writer.partitionBy(PART).option("partitionOverwriteMode", "dynamic" if mode == "parts" else "static")
         writer.save(self.path(name))
         self.register(name, quality)
         return {k: int(v) if v is not None else 0 for k, v in obs.get.items()}
 
+    def clear_part(self, name: str, value: str) -> None:
+        """Leave no row in one part of a table."""
+        if self.exists(f"{name}/{PART}={value}"):
+            self.read(name).limit(0).write.mode("overwrite").parquet(self.path(f"{name}/{PART}={value}"))
+
     def register(self, name: str, quality: str, schema: StructType | None = None) -> None:
         """(Re)declare the catalog entry of a stored table with its tag.
 
@@ -73,14 +96,24 @@ class TableStore:
         """
         location = self.path(name).replace("'", "\\'")
         columns = f"({schema.toDDL()}) " if schema is not None else ""
+        tags = ", ".join(f"'{k}' = '{v}'" for k, v in {"quality": quality, **self.tags}.items())
         self.spark.sql(f"DROP TABLE IF EXISTS {self.ident(name)}")
         self.spark.sql(
-            f"CREATE TABLE {self.ident(name)} {columns}USING parquet LOCATION '{location}' "
-            f"TBLPROPERTIES ('quality' = '{quality}')")
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+            f"CREATE TABLE {self.ident(name)} {columns}USING parquet OPTIONS ({IN_SUBFOLDERS} = 'true') LOCATION '{location}' "
+            f"TBLPROPERTIES ({tags})")
+
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """A stored table, or only the given parts of it."""
+        reader = self.spark.read.option(IN_SUBFOLDERS, "true")
+        whole = reader.parquet(self.path(name))
+        if parts is None:
+            return whole
+        paths = [self.path(f"{name}/{PART}={v}") for v in parts if self.exists(f"{name}/{PART}={v}")]
+        return reader.schema(whole.schema).parquet(*paths) if paths else whole.limit(0)
 
     def quality(self, name: str) -> str | None:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.ident(name)} ('quality')").collect()
+        return self.tag(name, "quality")
+
+    def tag(self, name: str, key: str) -> str | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.ident(name)}").where(F.col("key") == key).collect()
         return rows[0]["value"] if rows else None

@@ -1,6 +1,7 @@
 from datetime import datetime, timezone
 
 from saleslake import queries as Q
+from saleslake.operators.quality import reconcile_rows
 from saleslake.plans import refresh as R
 from saleslake.plans.context import RunContext
 from saleslake.sources.feeds import Feeds
@@ -36,6 +37,9 @@ def test_refresh_rerun_gives_equal_tables(spark, sf_small):
     assert first == second
     assert sorted(map(tuple, store.read("silver_sales_transactions").collect()), key=str) == snapshot
     assert store.quality("orders_raw") == "bronze" and store.quality("kpi_monthly") == "gold"
+    assert {store.tag(t, "run_batch_id") for t in first} == {run.batch_id}
+    expected = reconcile_rows({s: feeds[s] for s in SOURCES})
+    assert sorted(map(tuple, store.read("reconcile_rows").select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
     # A rerun with the same run time leaves one row per source and batch; another run adds its own.
     assert store.read(R.AUDIT_TABLE).count() == first[R.AUDIT_TABLE]
     later = RunContext(datetime(2025, 1, 13, 3, 0, tzinfo=timezone.utc))
