@@ -21,7 +21,9 @@ from saleslake.operators import kpis as K
 from saleslake.operators import merge as M
 from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
+from saleslake.operators.analytics import buyers, reach, regions, shifts
 from saleslake.operators.analytics import service as V
+from saleslake.operators.quality import trace
 from saleslake.plans import refresh as R
 from saleslake.sources.contracts import CONTRACTS
 from saleslake.sources.tables import TableStore
@@ -289,9 +291,38 @@ def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.sales_restatements(L.accepted("orders"), L.accepted("order_items"))
 
 
+def region_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the retailer's region on the day of sale and by its region today."""
+    L = Layers(spark, data_dir)
+    return regions.region_restatement(L.fact, M.master_history(L.feed("customers"), L.feed("sellers")))
+
+
+def reach_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct invoices, retailers, distributors and SKUs of running date ranges, from stored daily sketches."""
+    return reach.running_reach(_stored(spark, reach.daily_reach(Layers(spark, data_dir).fact), "daily_reach", "gold"))
+
+
+def buyer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each buyer, whose accounts are linked through shared buyer ids."""
+    L = Layers(spark, data_dir)
+    return buyers.buyer_sales(L.accepted("customers"), L.fact)
+
+
+def lasting_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow shifts in quarantine rates and in distributors' shares of sales."""
+    L = Layers(spark, data_dir)
+    return shifts.lasting_shifts(Q.quarantine_growth(L.all_feeds()), L.fact)
+
+
 # ----------------------------------------------------------------- quality
 
 
+def order_item_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed order item row and whether it was sold, or where it was dropped."""
+    L = Layers(spark, data_dir)
+    return trace.trace_items(L.feed("order_items"), L.feed("orders"))
+
+
 def dq_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     L = Layers(spark, data_dir)
     quarantines = {s: L.quarantine(s) for s in L.all_feeds()}

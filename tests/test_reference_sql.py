@@ -34,4 +34,4 @@ def test_every_query_is_covered_or_documented():
     without_sql = public - set(NAMES)
     # Queries whose output is an estimate or is not fixed row by row are
     # checked by their own tests instead.
-    assert without_sql <= {"approx_kpi_distinct", "contract_violations", "quality_report"}, without_sql
+    assert without_sql <= {"approx_kpi_distinct", "contract_violations", "quality_report", "reach_any_period"}, without_sql
