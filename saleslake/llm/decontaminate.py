@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from saleslake.llm.scratch import Scratch
 from saleslake.llm.text import chunks
 
 WINDOW = 13
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 # Everything that separates words: ASCII other than digits and letters.  A-Z become a-z.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -25,23 +26,36 @@ class BenchmarkBlock:
     """The distinct windows of some benchmark items as rows of word numbers, and the items of each.
 
     An item of fewer words than a window is one window; its row ends in zeros,
-    which match any word.
+    which match any word.  Everything but the vocabulary is held in flat arrays.
     """
 
-    def __init__(self, items: list[tuple[int, str | None]], window: int):
+    def __init__(self, items: list[tuple[int | None, str | None]], window: int):
         self.window = window
         self.number: dict[bytes, int] = {}
-        rows: dict[tuple[int, ...], set[int]] = {}
-        for item_id, text in items:
-            ids = [self.number.setdefault(w, len(self.number) + 1) for w in words_of(text)]
-            for i in range(max(1, len(ids) - window + 1) if ids else 0):
-                rows.setdefault(tuple(ids[i : i + window]), set()).add(item_id)
-        self.items = list(rows.values())
-        self.lengths = np.array([len(r) for r in rows], dtype=np.int64)
-        self.rows = np.zeros((len(rows), window), dtype=">u4")
-        for i, r in enumerate(rows):
-            self.rows[i, : len(r)] = r
+        texts = [[self.number.setdefault(w, len(self.number) + 1) for w in words_of(text)] for _, text in items]
+        sizes = np.array([len(t) for t in texts], dtype=np.int64)
+        ids = np.zeros(int(sizes.sum()) + window, dtype=">u4")  # rows compare as bytes
+        ids[: len(ids) - window] = np.fromiter((w for t in texts for w in t), dtype=np.uint32)
+        windows = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
+        owner = np.repeat(np.arange(len(items)), windows)
+        starts = (np.cumsum(sizes) - sizes)[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+        rows = ids[starts[:, None] + np.arange(window)]
+        short = np.flatnonzero(sizes[owner] < window)
+        rows[short] *= np.arange(window) < sizes[owner][short, None]
+        keys, first, row = np.unique(rows.view(f"S{4 * window}").ravel(), return_index=True, return_inverse=True)
+        self.rows = rows[first]
+        self.lengths = np.minimum(sizes[owner][first], window)
         self.shortest = int(self.lengths.min(initial=window))
+        # Items of window i: item_ids[item[offsets[i]:offsets[i + 1]]].
+        self.item_ids = [item_id for item_id, _ in items]
+        order = np.argsort(row, kind="stable")
+        self.item = owner[order]
+        self.offsets = np.searchsorted(row[order], np.arange(len(keys) + 1))
+
+    def items(self, window: int) -> set[int]:
+        """Ids of the items with a window; an item without an id is not listed."""
+        found = {self.item_ids[i] for i in self.item[self.offsets[window] : self.offsets[window + 1]].tolist()}
+        return found - {None}
 
     def search(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(position, window) of every occurrence in a run of word numbers (0: a word no item has)."""
@@ -60,9 +74,11 @@ class BenchmarkBlock:
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         # All suffixes that begin with a window lie between the window itself and the window followed by the largest words.
-        upper = np.where(np.arange(self.window) < self.lengths[:, None], self.rows, np.uint32(0xFFFFFFFF)).astype(">u4")
-        low = np.searchsorted(keys, self.rows.view(f"S{4 * self.window}").ravel(), side="left")
-        high = np.searchsorted(keys, np.ascontiguousarray(upper).view(f"S{4 * self.window}").ravel(), side="right")
+        wanted = self.rows.view(f"S{4 * self.window}").ravel()
+        low, high = np.searchsorted(keys, wanted, side="left"), np.searchsorted(keys, wanted, side="right")
+        short = np.flatnonzero(self.lengths < self.window)
+        upper = np.where(np.arange(self.window) < self.lengths[short, None], self.rows[short], np.uint32(0xFFFFFFFF)).astype(">u4")
+        high[short] = np.searchsorted(keys, upper.view(f"S{4 * self.window}").ravel(), side="right")
         found = high - low
         window = np.repeat(np.arange(len(found)), found)
         within = np.arange(len(window)) - np.repeat(np.cumsum(found) - found, found)
@@ -84,20 +100,27 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     covered by occurrences of windows of ``window`` consecutive item words; and
     ``items``, the sorted ids of the items with such windows.  An item of fewer
     words is one window; an item or text that is null or has no word matches
-    nothing.  Columns of ``docs`` with these names are replaced.
+    nothing.  An item without an id marks words but is not listed.  Columns of
+    ``docs`` with these names are replaced.
 
     Each task builds suffix arrays over the texts it holds and binary-searches
     the benchmark's windows in them.  The benchmark is a query set: it is spread
-    in blocks of bounded size, each a further pass over the rows in the same
-    stage, so neither the driver nor a task holds more than one block's items.
+    in blocks of bounded size.  Each further block is a pass over the written
+    result of the one before, so neither the driver nor a task holds more than
+    one block's items.
     """
+    scratch = Scratch(docs.sparkSession, "benchmark-text")
     kept = docs.drop("n_words", "spans", "items")
     found = kept.withColumns({
         "n_words": F.lit(0).cast("long"),
         "spans": F.array().cast("array<struct<first:bigint,length:bigint>>"),
         "items": F.array().cast("array<bigint>"),
     })
-    for items in _blocks(benchmark, block_bytes):
+    for k, items in enumerate(_blocks(benchmark, block_bytes)):
+        if k:
+            found = scratch.save(found, f"blocks-{k}")
+        if k > 1:
+            scratch.drop(f"blocks-{k - 1}")
         found = found.mapInArrow(_marker(found.sparkSession.sparkContext.broadcast(BenchmarkBlock(items, window))), found.schema)
     return found
 
@@ -117,7 +140,7 @@ def _marker(spread):
             items = [set(old) for old in part.column("items").to_pylist()]
             for doc, first, w in zip(owner.tolist(), at.tolist(), window.tolist(), strict=True):
                 spans[doc].append((first - int(ends[doc]) + len(texts[doc]) + 1, int(block.lengths[w])))
-                items[doc] |= block.items[w]
+                items[doc] |= block.items(w)
             new = {
                 "n_words": pa.array([len(w) for w in texts], pa.int64()),
                 "spans": pa.array([[{"first": a, "length": n} for a, n in merge(s)] for s in spans], part.schema.field("spans").type),
