@@ -84,9 +84,11 @@ def mix_sources(
     start.  A reading's position is where the source's cumulative demand
     reaches its place in the stream.  Repeated rows are separate documents;
     rows of size 0 take nothing; the order depends on ids and sizes alone, so
-    reruns agree.
+    reruns agree.  Columns of ``docs`` with the names of added ones are replaced.
     """
     scratch = Scratch(docs.sparkSession, "source-mix")
+    added = ("source_size", "target", "taken", "position", "positions")
+    kept = [c for c in docs.columns if c not in added]
     sizes = scratch.save(docs.select("doc_id", "source", "size"), "sizes")
     targets = scratch.save(source_targets(sizes, weight, budget, most_repeats), "targets")
     # Running sums in two steps: over hash ranges of each source, then inside a range.  With as many
@@ -106,7 +108,7 @@ def mix_sources(
     )
     inside = Window.partitionBy(*key, "_range").orderBy("_place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     laid = (
-        docs.withColumns(dealing)
+        docs.select("doc_id", "source", "size", F.struct(*kept).alias("doc")).withColumns(dealing)
         .withColumn("_start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(starts, [*key, "_range"])
         .withColumn("_start", F.col("_start") + F.col("_range_start"))
@@ -121,5 +123,5 @@ def mix_sources(
         .withColumn("position", positions[0])
         .withColumn("positions", F.array_compact(F.array(*positions)))
         .orderBy(F.col("position").asc_nulls_last(), "_place")
-        .drop(*key, "_place", "_range", "_start", "_range_start")
+        .select("doc.*", *added)
     )

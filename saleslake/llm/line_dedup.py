@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from saleslake.llm.scratch import Scratch
@@ -127,7 +128,8 @@ def _cut(schema: pa.Schema):
                 counts.append(len(lines))
                 gone.append(len(drop))
             new = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(counts, pa.int64()), "n_removed": pa.array(gone, pa.int64())}
-            yield pa.RecordBatch.from_arrays([new[n] if n in new else part.column(n) for n in schema], names=schema)
+            rest = part.column("rest")
+            yield pa.RecordBatch.from_arrays([new[n] if n in new else pc.struct_field(rest, n) for n in schema], names=schema)
 
     return cut
 
@@ -135,7 +137,7 @@ def _cut(schema: pa.Schema):
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without lines that an earlier line repeats.
 
-    Adds n_lines and n_removed.  A line goes if an earlier one has the same
+    Adds n_lines and n_removed; columns of these names are replaced.  A line goes if an earlier one has the same
     words, or, from MIN_WORDS_TO_DIFFER words on, differs by one word changed,
     added or left out.  Earlier means a smaller doc_id (null last), then the
     line's place.  Words are separated by white space, A-Z taken as a-z, so a
@@ -149,12 +151,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     edit distance of each pair found is checked on the words.
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
-    keyed = docs.drop("n_lines", "n_removed").withColumn("id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))).withColumn("key", F.xxhash64("doc_id", "text"))
+    docs = docs.drop("n_lines", "n_removed")
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    keyed = docs.select(rest, "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64("doc_id", "text").alias("key"))
     texts = keyed.select("id", "key", "text").where("text is not null")
     lines = scratch.save(texts.mapInArrow(_find_lines, "id long, key long, number long, line long, halves array<long>"), "lines")
     at = F.struct("id", "key", "number")
     distinct = scratch.save(lines.groupBy("line").agg(F.min(at).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")), "distinct")
-    copies = lines.join(distinct.where("n > 1").select("line", "first"), "line").where(at != F.col("first")).select("key", "number")
+    copies = lines.join(distinct.where("n > 1").select("line", "first"), "line").where(at != F.col("first")).select("id", "key", "number")
 
     halves = distinct.select("first", F.explode("halves").alias("half"))
     common = scratch.save(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "common-halves")
@@ -167,10 +171,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     partner = F.when(F.col("role") == _SAME, F.col(f"first_{_SAME}")).when(F.col("role") == _WHOLE, F.col(f"first_{_SHORTER}")).otherwise(F.col(f"first_{_WHOLE}"))
     pairs = variants.join(groups, "variant").select("at", partner.alias("earlier")).where("earlier < at").distinct()
     spelled = pairs.join(words, "at").join(words.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-    near = spelled.select("at", "words", "earlier_words").mapInArrow(_verify, f"at {_AT_SQL}").select("at.key", "at.number")
+    near = spelled.select("at", "words", "earlier_words").mapInArrow(_verify, f"at {_AT_SQL}").select("at.*")
 
-    gone = scratch.save(copies.union(near).groupBy("key").agg(F.collect_set("number").alias("numbers")), "gone")
+    gone = scratch.save(copies.union(near).groupBy("id", "key").agg(F.collect_set("number").alias("numbers")), "gone")
     scratch.drop("lines", "distinct", "common-halves", "words", "variants")
-    joined = keyed.join(gone, "key", "left").drop("id", "key")
-    result = docs.drop("n_lines", "n_removed").withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    joined = keyed.join(gone, ["id", "key"], "left").select("rest", "text", "numbers")
+    result = docs.withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     return joined.mapInArrow(_cut(result.names), result)
