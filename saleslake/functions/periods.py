@@ -38,3 +38,8 @@ def utc_date(ts_col: Column) -> Column:
 def batch_date(batch_id_col: Column) -> Column:
     """Landing date encoded in a ``batch_<yyyymmdd>`` id."""
     return F.to_date(F.regexp_extract(batch_id_col, r"(\d{8})$", 1), "yyyyMMdd")
+
+
+def month_of(day: Column) -> Column:
+    """Calendar month of a date as text, such as 2024-03: the part of a monthly table that it belongs to."""
+    return F.date_format(day, "yyyy-MM")

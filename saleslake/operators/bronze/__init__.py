@@ -16,6 +16,8 @@ group of copies holding a large share of the feed is reduced on the map side.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +83,17 @@ def bronze_table(feed: DataFrame, c: FeedContract, run_ts: datetime | None = Non
     return stamp_lineage(collapse_copies(accepted_rows(feed, c), c), run_ts)
 
 
+def not_stored(new: DataFrame, stored: DataFrame, c: FeedContract) -> DataFrame:
+    """The rows of ``new`` that equal no stored row in all source columns (nulls equal nulls).
+
+    Only stored rows with the ids of new ones are compared in full.
+    """
+    ids = new.select(c.key[0]).distinct()
+    near = stored.select(*c.names).join(ids, c.key[0], "left_semi")
+    equal = reduce(and_, [new[name].eqNullSafe(near[name]) for name in c.names])
+    return new.join(near, equal, "left_anti")
+
+
 def quarantine_table(feed: DataFrame, c: FeedContract, run_ts: datetime | None = None) -> DataFrame:
     """The ``<source>_quarantine`` table of one feed."""
     tagged = rejected_rows(feed, c).select(

@@ -19,13 +19,11 @@ repeating a run, finished or not, ends in the same tables.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.functions.periods import utc_date
+from saleslake.functions.periods import month_of, utc_date
 from saleslake.operators import bronze as B
 from saleslake.operators import kpis as K
 from saleslake.operators import silver as S
@@ -47,16 +45,10 @@ TABLES: dict[str, str] = {
 
 
 def add_accepted(landed: DataFrame, source: str, store: TableStore, run: RunContext) -> None:
-    """Append the accepted rows of ``landed`` that no stored row equals.
-
-    Only stored rows with the ids of new ones are compared in full.
-    """
+    """Append the accepted rows of ``landed`` that no stored row equals."""
     c = CONTRACTS[source]
-    new = B.bronze_table(landed, c, run.run_ts)
-    ids = new.select(c.key[0]).distinct()
-    stored = store.read(c.bronze_table).select(*c.names).join(ids, c.key[0], "left_semi")
-    equal = reduce(and_, [new[name].eqNullSafe(stored[name]) for name in c.names])
-    store.write(new.join(stored, equal, "left_anti"), c.bronze_table, "bronze", mode="append")
+    new = B.not_stored(B.bronze_table(landed, c, run.run_ts), store.read(c.bronze_table), c)
+    store.write(new, c.bronze_table, "bronze", mode="append")
 
 
 def add_rejected(landed: DataFrame, source: str, store: TableStore, run: RunContext) -> None:
@@ -74,7 +66,7 @@ def touched_months(landed: Mapping[str, DataFrame], store: TableStore) -> list[s
     """Months in which orders with newly landed rows were bought, by any of their stored rows."""
     ids = B.accepted_rows(landed["orders"], CONTRACTS["orders"]).select("order_id").union(
         B.accepted_rows(landed["order_items"], CONTRACTS["order_items"]).select("order_id")).distinct()
-    month = R.month_of(utc_date(F.col("order_purchase_timestamp"))).alias("month")
+    month = month_of(utc_date(F.col("order_purchase_timestamp"))).alias("month")
     rows = store.read("orders_raw").join(ids, "order_id", "left_semi").select(month).distinct().collect()
     return sorted(r["month"] for r in rows)  # as many as the calendar has
 
@@ -85,14 +77,14 @@ def rebuild_months(store: TableStore, months: list[str], run: RunContext) -> Non
         return
     orders, items = store.read("orders_raw"), store.read("order_items_raw")
     # An order counts in the month of its earliest purchase time, so all its rows are needed.
-    bought = R.month_of(utc_date(F.col("order_purchase_timestamp"))).isin(months)
+    bought = month_of(utc_date(F.col("order_purchase_timestamp"))).isin(months)
     ids = orders.where(bought).select("order_id").distinct()
     fact = S.sales_fact(orders.join(ids, "order_id", "left_semi"), items.join(ids, "order_id", "left_semi"), run.run_ts)
-    month = R.month_of(F.col("invoice_date"))
+    month = month_of(F.col("invoice_date"))
     rows = store.write(fact.where(month.isin(months)), R.SALES_FACT, "silver", mode="parts", part=month,
                        metrics={m: F.count_if(month == m) for m in months})
     kpis = K.monthly_summary(store.read(R.SALES_FACT, [m for m in months if rows[m]]))
-    store.write(kpis, R.MONTHLY_KPIS, "gold", mode="parts", part=R.month_of(F.col("period_start")))
+    store.write(kpis, R.MONTHLY_KPIS, "gold", mode="parts", part=month_of(F.col("period_start")))
     for m in months:
         if not rows[m]:
             store.clear_part(R.SALES_FACT, m)

@@ -14,9 +14,10 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.functions.periods import month_of
 from saleslake.functions.rules import holds
 from saleslake.operators import bronze as B
 from saleslake.operators import kpis as K
@@ -114,11 +115,6 @@ def write_sales_quarantine(store: TableStore) -> int:
     return store.write(rejects, SALES_QUARANTINE, "silver_quarantine")["rows"]
 
 
-def month_of(day: Column) -> Column:
-    """The part of a monthly table that a date belongs to."""
-    return F.date_format(day, "yyyy-MM")
-
-
 def silver_layer(spark: SparkSession, store: TableStore, run: RunContext,
                  workers: int = DEFAULT_PARALLEL_WRITES) -> DataFrame:
     """Masters, sales fact and sales quarantine from the stored bronze tables.

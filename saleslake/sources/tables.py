@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -80,7 +81,15 @@ class TableStore:
             writer = writer.partitionBy(PART).option("partitionOverwriteMode", "dynamic" if mode == "parts" else "static")
         writer.save(self.path(name))
         self.register(name, quality)
-        return {k: int(v) if v is not None else 0 for k, v in obs.get.items()}
+        try:
+            measured = obs.get
+        except Py4JJavaError:  # rows are not measured where Spark knows beforehand that there are none
+            measured = {}
+        return {k: int(measured.get(k) or 0) for k in ("rows", *(metrics or {}))}
+
+    def append(self, df: DataFrame, name: str, part: Column) -> None:
+        """Add rows to a registered table in parts; for small, frequent writes."""
+        df.withColumn(PART, part).hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(self.path(name))
 
     def clear_part(self, name: str, value: str) -> None:
         """Leave no row in one part of a table."""
@@ -102,14 +111,14 @@ class TableStore:
             f"CREATE TABLE {self.ident(name)} {columns}USING parquet OPTIONS ({IN_SUBFOLDERS} = 'true') LOCATION '{location}' "
             f"TBLPROPERTIES ({tags})")
 
-    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
-        """A stored table, or only the given parts of it."""
+    def read(self, name: str, parts: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
+        """A stored table, or only the given parts of it.  A known schema saves looking into the files."""
         reader = self.spark.read.option(IN_SUBFOLDERS, "true")
-        whole = reader.parquet(self.path(name))
         if parts is None:
-            return whole
+            return (reader.schema(schema) if schema else reader).parquet(self.path(name))
+        schema = schema or self.read(name).schema
         paths = [self.path(f"{name}/{PART}={v}") for v in parts if self.exists(f"{name}/{PART}={v}")]
-        return reader.schema(whole.schema).parquet(*paths) if paths else whole.limit(0)
+        return reader.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def quality(self, name: str) -> str | None:
         return self.tag(name, "quality")

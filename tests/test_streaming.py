@@ -8,11 +8,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from saleslake.operators import silver as S
-from saleslake.operators.bronze import accepted_rows
+from saleslake.operators.bronze import accepted_rows, bronze_table
 from saleslake.sources.contracts import CONTRACTS
-from saleslake.sources.feeds import scan_csv
+from saleslake.sources.feeds import Feeds, scan_csv
 from saleslake.sources.tables import TableStore
-from saleslake.streaming.bronze import start_bronze_stream
+from saleslake.streaming.bronze import start_bronze_stream, take_in
 from saleslake.streaming.daily_sales import DAILY_TABLE, apply_rows, daily_sales, start_daily_sales_stream
 from saleslake.streaming.landing import read_landing_csv
 from saleslake.streaming.merge import merge_batch, start_merge_stream
@@ -55,7 +55,7 @@ def test_bronze_stream_appends_each_row_once_and_resumes(spark, scratch):
     land(landing, "orders", "2024-01-15",
          "o1,c1,approved,2024-01-05 10:00:00,,,,\no3,c1,shipped,2024-01-12 10:00:00,,,,\n"
          ",c9,approved,2024-01-12 10:00:00,,,,\n", ORDER_HEADER)
-    await_all(start_bronze_stream(spark, landing, "orders", store, ck, reader=read_landing_csv, partitions=2))
+    await_all(start_bronze_stream(spark, landing, "orders", store, ck, reader=read_landing_csv))
     bronze = {r["order_id"]: r for r in store.read("orders_raw").collect()}
     assert sorted(bronze) == ["o1", "o2", "o3"]
     assert bronze["o1"]["_source_file"].endswith(f1.split("/landing/")[1])
@@ -63,18 +63,35 @@ def test_bronze_stream_appends_each_row_once_and_resumes(spark, scratch):
     assert store.read("orders_quarantine").count() == 1
 
     # A rerun with no new files changes nothing.
-    await_all(start_bronze_stream(spark, landing, "orders", store, ck, reader=read_landing_csv, partitions=2))
+    await_all(start_bronze_stream(spark, landing, "orders", store, ck, reader=read_landing_csv))
     assert store.read("orders_raw").count() == 3
 
     # A late file lands: only its new rows are appended after the restart.
     land(landing, "orders", "2024-02-05",
          "o4,c2,delivered,2023-11-01 10:00:00,,,,\no2,c2,approved,2024-01-06 10:00:00,,,,\n", ORDER_HEADER)
-    await_all(start_bronze_stream(spark, landing, "orders", store, ck, reader=read_landing_csv, partitions=2))
+    await_all(start_bronze_stream(spark, landing, "orders", store, ck, reader=read_landing_csv))
     assert sorted(r["order_id"] for r in store.read("orders_raw").collect()) == ["o1", "o2", "o3", "o4"]
     assert store.read("orders_quarantine").count() == 1
     assert store.quality("orders_raw") == "bronze"
 
 
+def test_a_file_is_compared_with_the_months_it_touches(spark, odd_dir, scratch):
+    feed = Feeds(spark, odd_dir)["order_items"]
+    store = TableStore(spark, "s_months", root=run_dir(scratch, "months"))
+    store.write(bronze_table(feed.limit(0), CONTRACTS["order_items"]), "order_items_raw", "bronze")
+    take_in(feed, "order_items", store)
+    held = store.read("order_items_raw").count()
+    assert held == bronze_table(feed, CONTRACTS["order_items"]).count()
+    take_in(feed, "order_items", store)  # again, as after a failure
+    assert store.read("order_items_raw").count() == held
+    # Copies are found as long as their own month is there, whatever becomes of the others.
+    march = feed.where("date_format(shipping_limit_date, 'yyyy-MM') = '2024-03'")
+    store.clear_part("order_items_raw", "2024-04")
+    left = store.read("order_items_raw").count()
+    take_in(march, "order_items", store)
+    assert left < held and store.read("order_items_raw").count() == left
+
+
 def test_merge_stream_newest_landing_wins_and_replay_changes_nothing(spark, scratch):
     base = run_dir(scratch, "merge-stream")
     landing = os.path.join(base, "landing")
