@@ -203,3 +203,62 @@ def test_quoted_empty_field_is_null(spark, tmp_path):
     (tmp_path / "sellers_raw.000.csv").write_text('a,b,c,d\ns1,1,"",nb\n"",2,"He said ""hi"", twice",xx\n')
     rows = sorted(map(tuple, scan_csv(spark, str(tmp_path), "sellers").select("seller_id", "seller_city").collect()), key=str)
     assert rows == [("s1", None), (None, 'He said "hi", twice')]
+
+
+# ------------------------------------------- masters, regions and quality checks, worked out by hand
+
+def d(text):
+    return Decimal(text)
+
+
+def found(df, *columns):
+    return {tuple(r) for r in df.select(*columns).collect()}
+
+
+def test_sales_get_the_attributes_of_their_masters(layers):
+    enriched = S.sales_enriched(layers["fact"], layers["retailers"], layers["distributors"], layers["skus"])
+    columns = ("invoice_id", "sku_id", "retailer_city", "retailer_region", "distributor_city", "distributor_region", "category")
+    assert found(enriched, *columns) == {
+        ("o1", "p1", "north bay", "NB", "harbor", "NB", "beverages"), ("o1", "p2", "north bay", "NB", "milltown", "WP", "snacks"),
+        ("o2", "p2", "eastport", "WP", "milltown", "WP", "snacks"), ("o3", "p3", "north bay", "NB", "harbor", "NB", None),
+        ("o4", "p9", None, None, None, None, None)}
+
+
+def test_revenue_by_region_and_distributor(layers):
+    jan, feb = date(2024, 1, 1), date(2024, 2, 1)
+    assert found(A.revenue_by_region(layers["fact"], layers["retailers"]), "period_start", "retailer_region", "revenue") == {
+        (jan, "NB", d("15.50")), (jan, "WP", d("20.00")), (feb, "NB", d("7.25")), (feb, None, d("30.00"))}
+    assert found(A.revenue_by_distributor(layers["fact"]), "period_start", "distributor_id", "revenue", "lines") == {
+        (jan, "s1", d("10.00"), 1), (jan, "s2", d("25.50"), 2), (feb, "s1", d("7.25"), 1), (feb, "s9", d("30.00"), 1)}
+
+
+def test_quarantine_rate_counts_rejected_lines_by_month_of_purchase(feeds, layers):
+    rejects = S.quarantine_sales(S.order_lines(layers["orders"], feeds["order_items"]))
+    rates = K.quarantine_rate(layers["fact"], rejects)
+    assert found(rates, "period_start", "valid_rows", "quarantined_rows", "quarantine_rate") == {
+        (date(2024, 1, 1), 3, 4, 4 / 7), (date(2024, 2, 1), 2, 0, 0.0)}
+
+
+def test_quarantine_counts_rates_and_duplicates(feeds):
+    quarantines = {s: B.quarantine_table(f, CONTRACTS[s], RUN_TS) for s, f in feeds.items()}
+    assert found(Q.quarantine_counts(quarantines), "source", "failure_reason", "rows") == {
+        ("customers", "customer_id_null", 2), ("orders", "invalid_order_record", 2), ("order_items", "invalid_order_item", 5),
+        ("payments", "invalid_payment", 2), ("products", "product_id_null", 1), ("sellers", "seller_id_null", 1)}
+    assert found(Q.quarantine_rates(feeds), "source", "accepted", "quarantine_rate") == {
+        ("customers", 4, 2 / 6), ("orders", 5, 2 / 7), ("order_items", 8, 5 / 13), ("payments", 1, 2 / 3), ("products", 4, 1 / 5), ("sellers", 2, 1 / 3)}
+    assert found(Q.duplicates(feeds), "source", "copies_removed", "key_repeats") == {
+        ("customers", 1, 1), ("orders", 1, 0), ("order_items", 1, 0), ("payments", 1, 0), ("products", 0, 1), ("sellers", 0, 0)}
+
+
+def test_audit_counts_each_batch(feeds):
+    audit = Q.run_audit(feeds, RUN_TS)
+    assert found(audit.where("source in ('orders', 'order_items')"), "source", "batch_id", "rows_read", "rows_accepted", "rows_quarantined", "rows_lost") == {
+        ("orders", "batch_20240205", 9, 6, 2, 1), ("order_items", "batch_20240205", 15, 9, 5, 1)}
+
+
+def test_growth_of_quarantine_is_relative_to_the_batch_before(spark, feeds):
+    rows = [(None if i < bad else "s", 1, "x", "y", "f", batch, RUN_TS)
+            for batch, n, bad in (("b1", 10, 1), ("b2", 10, 1), ("b3", 8, 1), ("b4", 8, 0), ("b5", 8, 1)) for i in range(n)]
+    growth = Q.quarantine_growth({"sellers": spark.createDataFrame(rows, feeds["sellers"].schema)})
+    assert found(growth, "batch_id", "rate", "prior_rate", "flagged") == {
+        ("b1", 0.1, None, False), ("b2", 0.1, 0.1, False), ("b3", 0.125, 0.1, True), ("b4", 0.0, 0.125, False), ("b5", 0.125, 0.0, True)}
