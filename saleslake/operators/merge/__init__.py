@@ -128,6 +128,14 @@ def order_updates(feed: DataFrame) -> DataFrame:
     return feed.where(c.accept()).select(*ORDER_COLUMNS, F.col("landed_at").alias("last_landed_at"))
 
 
+def _latest_state() -> list[Column]:
+    return (_newest_first("last_landed_at")
+            + _desc_nulls_lowest(["order_delivered_customer_date", "order_delivered_carrier_date",
+                                  "order_approved_at"])
+            + _asc_nulls_last(["order_status", "customer_id", "order_purchase_timestamp",
+                               "order_estimated_delivery_date"]))
+
+
 def merge_order_status(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Current state per order_id.
 
@@ -137,9 +145,31 @@ def merge_order_status(current: DataFrame | None, updates: DataFrame) -> DataFra
     lowest), then the smallest status, then the smallest remaining columns.
     """
     rows = updates if current is None else current.unionByName(updates)
-    order = (_newest_first("last_landed_at")
-             + _desc_nulls_lowest(["order_delivered_customer_date", "order_delivered_carrier_date",
-                                   "order_approved_at"])
-             + _asc_nulls_last(["order_status", "customer_id", "order_purchase_timestamp",
-                                "order_estimated_delivery_date"]))
-    return pick_winner(rows, ["order_id"], order, [*ORDER_COLUMNS, "last_landed_at"])
+    return pick_winner(rows, ["order_id"], _latest_state(), [*ORDER_COLUMNS, "last_landed_at"])
+
+
+def order_status_flow(feed: DataFrame) -> DataFrame:
+    """Orders in each status after each landed batch, and how many entered and left it with the batch.
+
+    The state after a batch is what :func:`merge_order_status` makes of all rows
+    up to it.  Each order is reduced to its best row per batch, then only its
+    changes of status count; case and outer spaces don't.
+    """
+    rows = feed.where(CONTRACTS["orders"].accept()).select(*ORDER_COLUMNS, "batch_id", F.col("landed_at").alias("last_landed_at"))
+    rank = [o.alias(f"o{i}") for i, o in enumerate(_latest_state())]
+    best = rows.groupBy("order_id", "batch_id").agg(F.min(F.struct(*rank, standard_lower(F.col("order_status")).alias("status"))).alias("best"))
+    batches = Window.partitionBy("order_id").orderBy("batch_id")
+    states = best.select("order_id", "batch_id", F.struct(F.min("best").over(batches)["status"].alias("status")).alias("now"))
+    moves = states.withColumn("before", F.lag("now").over(batches)).where(~F.col("now").eqNullSafe(F.col("before")))
+    # An order leaves its status before, if it had one, and enters the new one.
+    sides = F.array(F.struct(F.col("now"), F.lit(1).alias("entered"), F.lit(0).alias("departed")),
+                    F.struct(F.col("before").alias("now"), F.lit(0).alias("entered"), F.lit(1).alias("departed")))
+    flow = moves.select("batch_id", F.inline(sides)).where("now is not null").groupBy("batch_id", "now").agg(
+        F.sum("entered").alias("entered"), F.sum("departed").alias("departed"))
+    # Statuses without a change still hold orders: each meets every batch, a few rows each.
+    calendar = feed.agg(F.collect_set("batch_id")).scalar()
+    grid = flow.select("now").distinct().select("now", F.explode(calendar).alias("batch_id"))
+    so_far = Window.partitionBy("now").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    counted = grid.join(flow, ["now", "batch_id"], "left").fillna(0, ["entered", "departed"])
+    return counted.withColumn("orders", F.sum(F.col("entered") - F.col("departed")).over(so_far)).where(
+        "orders > 0 or entered > 0 or departed > 0").select("batch_id", "now.status", "orders", "entered", "departed")

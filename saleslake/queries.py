@@ -485,6 +485,11 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert(spark, data_dir, "order_status")
 
 
+def order_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders stood in each status after each landed batch, entered it and left it."""
+    return M.order_status_flow(Layers(spark, data_dir).feed("orders"))
+
+
 def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city and region a retailer or distributor has had, with its dates."""
     L = Layers(spark, data_dir)

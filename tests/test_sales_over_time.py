@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from saleslake import queries as Q
 from saleslake.layers import Layers
+from saleslake.operators import merge as M
 from saleslake.operators.analytics import buyers, reach, regions, shifts
 from saleslake.operators.quality import trace
 
@@ -125,3 +126,18 @@ def test_a_slow_drift_is_flagged_in_the_end(spark):
     assert [round(r.above, 6) for r in slow[:3]] == [1.0, 2.0, 3.0] and len(slow) == 36
     assert [r.flagged for r in slow].index(True) == 25
     assert not any(r.flagged for r in steady)
+
+
+# ------------------------------------------------------------------ status
+
+
+def test_orders_flow_between_statuses(spark, odd_dir):
+    at = datetime(2024, 1, 1)
+    row = lambda order, status, batch, day: (order, "c1", status, at, None, None, None, None, "f", batch, datetime(2024, 1, day))
+    feed = spark.createDataFrame([
+        row("o1", "created", "b1", 1), row("o2", None, "b1", 1), row("o1", " Created ", "b2", 8), row("o3", "shipped", "b2", 8),
+        row("o1", "shipped", "b3", 15), row("o1", "created", "b4", 22)], Layers(spark, odd_dir).feed("orders").schema)
+    assert rows(M.order_status_flow(feed)) == {
+        ("b1", "created", 1, 1, 0), ("b1", None, 1, 1, 0), ("b2", "created", 1, 0, 0), ("b2", None, 1, 0, 0), ("b2", "shipped", 1, 1, 0),
+        ("b3", "created", 0, 0, 1), ("b3", None, 1, 0, 0), ("b3", "shipped", 2, 1, 0),
+        ("b4", "created", 1, 1, 0), ("b4", None, 1, 0, 0), ("b4", "shipped", 1, 0, 1)}
