@@ -23,7 +23,7 @@ from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
 from saleslake.operators.analytics import buyers, reach, regions, shifts
 from saleslake.operators.analytics import service as V
-from saleslake.operators.quality import trace
+from saleslake.operators.quality import prices, trace
 from saleslake.plans import refresh as R
 from saleslake.sources.contracts import CONTRACTS
 from saleslake.sources.tables import TableStore
@@ -323,6 +323,11 @@ def order_item_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace.trace_items(L.feed("order_items"), L.feed("orders"))
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item lines priced far from their SKU's usual price, such as a slipped decimal point."""
+    return prices.price_outliers(Layers(spark, data_dir).bronze("order_items"))
+
+
 def dq_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     L = Layers(spark, data_dir)
     quarantines = {s: L.quarantine(s) for s in L.all_feeds()}

@@ -12,6 +12,7 @@ from saleslake.layers import Layers
 from saleslake.operators import merge as M
 from saleslake.operators.analytics import buyers, reach, regions, shifts
 from saleslake.operators.quality import trace
+from saleslake.operators.quality.prices import price_outliers
 
 FACT = "invoice_id string, sku_id string, distributor_id string, retailer_id string, invoice_date date, sales_value decimal(18,2)"
 JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
@@ -141,3 +142,15 @@ def test_orders_flow_between_statuses(spark, odd_dir):
         ("b1", "created", 1, 1, 0), ("b1", None, 1, 1, 0), ("b2", "created", 1, 0, 0), ("b2", None, 1, 0, 0), ("b2", "shipped", 1, 1, 0),
         ("b3", "created", 0, 0, 1), ("b3", None, 1, 0, 0), ("b3", "shipped", 2, 1, 0),
         ("b4", "created", 1, 1, 0), ("b4", None, 1, 0, 0), ("b4", "shipped", 1, 0, 1)}
+
+
+# ------------------------------------------------------------------ prices
+
+
+def test_slipped_decimal_points_stand_out(spark):
+    line = lambda n, sku, price: ("o1", n, sku, "d1", price, "f")
+    items = spark.createDataFrame(
+        [line(i, "p1", p) for i, p in enumerate([1.0, 2.0, 3.0, 4.0, 26.0, 0.2, float("nan")])] + [line(i, "p2", p) for i, p in enumerate([1.0, 1.0, 1.0, 99.0])],
+        "order_id string, order_item_id int, product_id string, seller_id string, price double, _source_file string")
+    found = price_outliers(items).collect()
+    assert {(r.order_item_id, r.usual_price) for r in found} == {(4, 2.5), (5, 2.5), (6, 2.5)}
