@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from saleslake.llm.scratch import Scratch
 from saleslake.llm.text import chunks
@@ -17,87 +17,89 @@ from saleslake.llm.vocabulary import WORD, word_counts
 
 UNDETERMINED = "und"
 GRAM_SIZES = (4, 3, 2, 1)
-MODEL_WORDS = 20_000
-MODEL_GRAMS = 20_000
+MIN_SHARE = 1e-5
 HELD_UNSEEN = 200_000
 
 
 @dataclass
-class LanguageModel:
-    """Log frequencies per language of known words and character n-grams.
+class FrequencyTable:
+    """How frequent each key is in the languages that know it.
 
-    ``words`` and ``grams`` map to a row of their matrix; each matrix has one
-    column per language, in the order of ``languages``.
+    Entries ``starts[i]`` to ``starts[i + 1]`` belong to key number i: a
+    language's number, and how far the key's log frequency there lies above
+    that of a key the language doesn't know.
     """
 
+    numbers: dict[str, int]
+    starts: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def from_rows(cls, rows: pa.Table, languages: list[str]) -> FrequencyTable:
+        """From rows (lang, key, gain)."""
+        keys = rows.column("key").combine_chunks().dictionary_encode()
+        order = np.argsort(keys.indices.to_numpy(), kind="stable")
+        starts = np.append(0, np.cumsum(np.bincount(keys.indices.to_numpy(), minlength=len(keys.dictionary))))
+        column = pc.index_in(rows.column("lang"), pa.array(languages, pa.string())).to_numpy()
+        return cls({key: i for i, key in enumerate(keys.dictionary.to_pylist())}, starts, column[order].astype(np.int32), rows.column("gain").to_numpy()[order].astype(np.float32))
+
+    def total(self, numbers: list[int], times: list[int], languages: int) -> np.ndarray:
+        """Sum of the gains of keys, each taken ``times`` times, for each language."""
+        at = np.array(numbers, dtype=np.int64)
+        first = self.starts[at]
+        length = self.starts[at + 1] - first
+        before = np.cumsum(length) - length
+        entries = np.repeat(first - before, length) + np.arange(length.sum())
+        return np.bincount(self.languages[entries], self.gains[entries] * np.repeat(times, length), minlength=languages)
+
+
+@dataclass
+class LanguageModel:
+    """Frequencies of known words and of character n-grams in each of ``languages``."""
+
     languages: list[str]
-    words: dict[str, int]
-    word_logs: np.ndarray
-    grams: dict[str, int]
-    gram_logs: np.ndarray
+    words: FrequencyTable
+    grams: FrequencyTable
 
     def unseen(self, word: str) -> np.ndarray:
-        """Mean log frequency of the word's longest n-grams of which any is known; zeros if none is."""
+        """Mean gain of the word's longest n-grams of which any is known; zeros if none is."""
         padded = f"_{word}_"
         for size in GRAM_SIZES:
-            known = [self.grams[g] for i in range(len(padded) - size + 1) if (g := padded[i : i + size]) in self.grams]
+            known = [self.grams.numbers[g] for i in range(len(padded) - size + 1) if (g := padded[i : i + size]) in self.grams.numbers]
             if known:
-                return self.gram_logs[known].mean(0)
+                return self.grams.total(known, [1] * len(known), len(self.languages)) / len(known)
         return np.zeros(len(self.languages))
 
 
-def _log_table(rows: pa.Table, languages: list[str], totals: dict) -> tuple[dict[str, int], np.ndarray]:
-    """Rows (lang, key, n) as a row number per key and log((n + 0.5) / (total + 1)) per language."""
-    keys = rows.column(1).combine_chunks().dictionary_encode()
-    index = {key: i for i, key in enumerate(keys.dictionary.to_pylist())}
-    count = np.full((len(index), len(languages)), 0.5)
-    column = pc.index_in(rows.column(0), pa.array(languages, pa.string()))
-    np.add.at(count, (keys.indices.to_numpy(), column.to_numpy()), rows.column(2).to_numpy())
-    return index, np.log(count / np.array([totals.get(lang, 0) + 1.0 for lang in languages]))
-
-
-def train(docs: DataFrame, model_words: int = MODEL_WORDS, model_grams: int = MODEL_GRAMS) -> LanguageModel:
+def train(docs: DataFrame, min_share: float = MIN_SHARE) -> LanguageModel:
     """Learn from all rows of ``docs`` that have a text and a ``lang``.
 
-    Words and n-grams of the whole corpus are counted on the executors; the
-    model keeps the ``model_words`` most frequent words and ``model_grams``
-    n-grams of each size per language, which bounds what reaches the driver.
+    Words and n-grams of the whole corpus are counted on the executors.  A
+    language knows those that make up at least ``min_share`` of its words, or of
+    its n-grams of that size; rarer words are judged by their n-grams.  So the
+    model has at most 5 / ``min_share`` entries a language, however large the
+    corpus, and usually some tens of thousands.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
-    words = scratch.save(word_counts(docs, "lang"), "words")
-    padded = F.concat(F.lit("_"), "word", F.lit("_"))
-    grams = [
-        words.select("lang", "n", F.explode(F.transform(F.sequence(F.lit(1), F.length(padded) - size + 1), lambda i, size=size: F.substring(padded, i, F.lit(size)))).alias("gram"))
-        .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("size", F.lit(size))
-        for size in GRAM_SIZES
-    ]
-    united = grams[0]
-    for other in grams[1:]:
-        united = united.unionByName(other)
-    counted = scratch.save(united, "grams")
-
-    def top(table: DataFrame, key: str, by: list[str], most: int) -> DataFrame:
-        """All languages' counts of every key that is among the ``most`` frequent of some language."""
-        rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("n"), key))
-        chosen = table.withColumn("rank", rank).where(F.col("rank") <= most).select(key).distinct()
-        return table.join(chosen, key).select("lang", key, "n")
-
-    word_totals = dict(words.groupBy("lang").agg(F.sum("n")).collect())
-    gram_totals = {(lang, size): n for lang, size, n in counted.groupBy("lang", "size").agg(F.sum("n")).collect()}
-    languages = sorted(word_totals)
-    known, word_logs = _log_table(top(words, "word", ["lang"], model_words).toArrow(), languages, word_totals)
-    index: dict[str, int] = {}
-    logs = []
-    rows = top(counted, "gram", ["lang", "size"], model_grams).toArrow()
-    for size in GRAM_SIZES:
-        own, table = _log_table(rows.filter(pc.equal(pc.utf8_length(rows.column(1)), size)), languages, {lang: gram_totals.get((lang, size), 0) for lang in languages})
-        before = len(index)
-        index.update({gram: before + i for gram, i in own.items()})
-        logs.append(table)
+    words = scratch.save(word_counts(docs, "lang").withColumnRenamed("word", "key"), "words")
+    padded = F.concat(F.lit("_"), "key", F.lit("_"))
+    starts = lambda size: F.filter(F.sequence(F.lit(1), F.length(padded)), lambda i: i <= F.length(padded) - size + 1)
+    pieces = lambda size: F.transform(starts(size), lambda i: F.substring(padded, i, F.lit(size)))
+    grams = scratch.save(words.select("lang", "n", F.explode(F.concat(*map(pieces, GRAM_SIZES))).alias("key")).groupBy("lang", "key").agg(F.sum("n").alias("n")), "grams")
+
+    def known(counts: DataFrame, size: Column) -> pa.Table:
+        """Keys frequent enough in a language; a gain of 0 stands for a tenth of ``min_share``."""
+        sized = counts.withColumn("size", size)
+        # One row for each language and n-gram size.
+        totals = F.broadcast(sized.groupBy("lang", "size").agg(F.sum("n").alias("total")))
+        share = F.col("n") / F.col("total")
+        return sized.join(totals, ["lang", "size"]).where(share >= min_share).select("lang", "key", F.log(share * 10 / min_share).alias("gain")).toArrow()
+
+    word_rows, gram_rows = known(words, F.lit(0)), known(grams, F.length("key"))
     scratch.drop("words", "grams")
-    return LanguageModel(languages, known, word_logs, index, np.concatenate(logs))
+    languages = sorted(pc.unique(word_rows.column("lang")).to_pylist())
+    return LanguageModel(languages, FrequencyTable.from_rows(word_rows, languages), FrequencyTable.from_rows(gram_rows, languages))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -120,10 +122,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                at = [m.words.get(w, -1) for w in words]
-                rows = np.array(at)
-                total = m.word_logs[rows[rows >= 0]].sum(0)
-                for word, times in Counter(w for w, i in zip(words, at, strict=True) if i < 0).items():
+                counted = Counter(words)
+                known = [(i, n) for w, n in counted.items() if (i := m.words.numbers.get(w, -1)) >= 0]
+                total = m.words.total([i for i, _ in known], [n for _, n in known], len(m.languages))
+                for word, times in counted.items():
+                    if word in m.words.numbers:
+                        continue
                     if word not in unseen:
                         if len(unseen) >= HELD_UNSEEN:
                             unseen.clear()
