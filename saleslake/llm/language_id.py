@@ -18,7 +18,6 @@ from saleslake.llm.vocabulary import WORD, word_counts
 UNDETERMINED = "und"
 GRAM_SIZES = (4, 3, 2, 1)
 MIN_SHARE = 1e-5
-HELD_UNSEEN = 200_000
 
 
 @dataclass
@@ -44,14 +43,14 @@ class FrequencyTable:
         column = pc.index_in(rows.column("lang"), pa.array(languages, pa.string())).to_numpy()
         return cls({key: i for i, key in enumerate(keys.dictionary.to_pylist())}, starts, column[order].astype(np.int32), rows.column("gain").to_numpy()[order].astype(np.float32))
 
-    def total(self, numbers: list[int], times: list[int], languages: int) -> np.ndarray:
-        """Sum of the gains of keys, each taken ``times`` times, for each language."""
+    def total(self, numbers: list[int], weights: list[float], languages: int) -> np.ndarray:
+        """Weighted sum of the gains of keys, for each language."""
         at = np.array(numbers, dtype=np.int64)
         first = self.starts[at]
         length = self.starts[at + 1] - first
         before = np.cumsum(length) - length
         entries = np.repeat(first - before, length) + np.arange(length.sum())
-        return np.bincount(self.languages[entries], self.gains[entries] * np.repeat(times, length), minlength=languages)
+        return np.bincount(self.languages[entries], self.gains[entries] * np.repeat(weights, length), minlength=languages)
 
 
 @dataclass
@@ -62,14 +61,28 @@ class LanguageModel:
     words: FrequencyTable
     grams: FrequencyTable
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean gain of the word's longest n-grams of which any is known; zeros if none is."""
+    def backoff(self, word: str) -> list[int]:
+        """Numbers of the known ones among the word's longest n-grams of which any is known."""
         padded = f"_{word}_"
+        numbers = self.grams.numbers
         for size in GRAM_SIZES:
-            known = [self.grams.numbers[g] for i in range(len(padded) - size + 1) if (g := padded[i : i + size]) in self.grams.numbers]
+            known = [numbers[g] for i in range(len(padded) - size + 1) if (g := padded[i : i + size]) in numbers]
             if known:
-                return self.grams.total(known, [1] * len(known), len(self.languages)) / len(known)
-        return np.zeros(len(self.languages))
+                return known
+        return []
+
+    def gains(self, words: Iterable[str]) -> np.ndarray:
+        """Sum over ``words``, for each language, of the word's gain or else the mean gain of its n-grams."""
+        numbers, weights, grams, shares = [], [], [], []
+        for word, times in Counter(words).items():
+            number = self.words.numbers.get(word)
+            if number is not None:
+                numbers.append(number)
+                weights.append(times)
+            elif known := self.backoff(word):
+                grams += known
+                shares += [times / len(known)] * len(known)
+        return self.words.total(numbers, weights, len(self.languages)) + self.grams.total(grams, shares, len(self.languages))
 
 
 def train(docs: DataFrame, min_share: float = MIN_SHARE) -> LanguageModel:
@@ -113,7 +126,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = spread.value
-        unseen: dict[str, np.ndarray] = {}
         for part in chunks(batches):
             names, scores = [], []
             for text in part.column("text").to_pylist():
@@ -122,17 +134,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                counted = Counter(words)
-                known = [(i, n) for w, n in counted.items() if (i := m.words.numbers.get(w, -1)) >= 0]
-                total = m.words.total([i for i, _ in known], [n for _, n in known], len(m.languages))
-                for word, times in counted.items():
-                    if word in m.words.numbers:
-                        continue
-                    if word not in unseen:
-                        if len(unseen) >= HELD_UNSEEN:
-                            unseen.clear()
-                        unseen[word] = m.unseen(word)
-                    total = total + times * unseen[word]
+                total = m.gains(words)
                 odds = np.exp(total - total.max())
                 best = int(total.argmax())
                 names.append(m.languages[best])
