@@ -39,13 +39,16 @@ def header_names(spark: SparkSession, path: str) -> DataFrame:
 
 def _parsed(lines: DataFrame, headers: DataFrame, c: FeedContract) -> DataFrame:
     """Each line with the value of each contract column as text, and whether there is one beyond its header."""
-    width = headers.agg(F.max(F.size("names"))).first()[0] or len(c.columns)
-    fields = F.from_csv("line", ", ".join(f"f{i} string" for i in range(width + 1)), FIELDS)
-    parsed = lines.join(headers, "source_file").withColumn("parsed", fields).withColumn("fields", F.array(*[f"parsed.f{i}" for i in range(width + 1)]))
+    # One row for each file, as in the listing that Spark keeps; collected, the files are read for it only once.
+    known = headers.collect()
+    headers = lines.sparkSession.createDataFrame(known, headers.schema)
+    width = max((len(h["names"]) for h in known), default=len(c.columns))
+    parsed = F.from_csv("line", ", ".join(f"f{i} string" for i in range(width + 1)), FIELDS)
+    fields = lines.join(F.broadcast(headers), "source_file").withColumn("parsed", parsed).withColumn("fields", F.array(*[f"parsed.f{i}" for i in range(width + 1)]))
     value = lambda name: F.nullif(F.get("fields", (F.array_position("names", F.lit(name)) - 1).cast("int")), F.lit(""))
-    return parsed.select(
-        "source_file", "landed_at", "line", F.get("fields", F.size("names")).isNotNull().alias("too_many"),
-        F.struct(*[value(name).alias(name) for name in c.names]).alias("text"))
+    judged = F.struct(F.get("fields", F.size("names")).isNotNull().alias("too_many"), F.struct(*[value(name).alias(name) for name in c.names]).alias("text"))
+    # Filters stay above an explode; below it, they would parse a line again for each field that they name.
+    return fields.select("source_file", "landed_at", "line", F.explode(F.array(judged)).alias("judged")).select("source_file", "landed_at", "line", "judged.*")
 
 
 def load_by_header(spark: SparkSession, path: str, source: str, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

@@ -25,3 +25,9 @@ def test_columns_bind_by_name_and_malformed_lines_are_kept(spark, tmp_path):
     assert found == {
         ("o2", "bad_value", 'o2,1,"gift, card",,12.5-'), ("o3", "field_count", "o3,1,card,1,5.00,x"),
         (None, "bad_value", ',one," ",1,5.00'), ("o5", "field_count", "7.00,1,card,2,o5,EUR,x")}
+
+
+def test_a_line_is_parsed_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(STRAIGHT)
+    for rows in load_by_header(spark, str(tmp_path), "payments"):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
