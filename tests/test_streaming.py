@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from saleslake.operators import silver as S
-from saleslake.operators.bronze import accepted_rows, bronze_table
+from saleslake.operators.bronze import accepted_rows, bronze_table, not_stored
 from saleslake.sources.contracts import CONTRACTS
 from saleslake.sources.feeds import Feeds, scan_csv
 from saleslake.sources.tables import TableStore
@@ -92,6 +92,15 @@ def test_a_file_is_compared_with_the_months_it_touches(spark, odd_dir, scratch):
     assert left < held and store.read("order_items_raw").count() == left
 
 
+def test_stored_rows_are_not_shuffled_for_a_file(spark, odd_dir):
+    feed = Feeds(spark, odd_dir)["payments"]
+    rows = bronze_table(feed, CONTRACTS["payments"])
+    new = not_stored(rows, feed, CONTRACTS["payments"], few=True)
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "rightHint=(strategy=broadcast)" in plan
+    assert new.count() == 0
+
+
 def test_merge_stream_newest_landing_wins_and_replay_changes_nothing(spark, scratch):
     base = run_dir(scratch, "merge-stream")
     landing = os.path.join(base, "landing")
