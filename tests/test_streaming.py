@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from saleslake.operators import silver as S
+from saleslake.operators import slots
 from saleslake.operators.bronze import accepted_rows, bronze_table, not_stored
 from saleslake.sources.contracts import CONTRACTS
 from saleslake.sources.feeds import Feeds, scan_csv
@@ -152,6 +153,24 @@ def test_daily_sales_stream_revises_past_days(spark, scratch):
     assert len(streamed) == 2  # o3 never gets an order
 
 
+def test_the_log_of_sales_rows_is_not_shuffled(spark, scratch, monkeypatch):
+    # Made-up rows; with a single slot every order comes along with every other.
+    monkeypatch.setattr(slots, "SLOTS", 1)
+    picked = []
+    monkeypatch.setattr("saleslake.streaming.daily_sales.sharing_slots",
+                        lambda *a: picked.append(slots.sharing_slots(*a)) or picked[-1])
+    table = VersionedTable(TableStore(spark, "s_daily_slots", root=run_dir(scratch, "daily-slots")), DAILY_TABLE, "gold")
+    schema = ("order_id string, order_purchase_timestamp timestamp, customer_id string, order_status string, "
+              "product_id string, order_item_id int, seller_id string, price double, freight_value double")
+    day = datetime(2024, 1, 8, 12, tzinfo=timezone.utc)
+    for n in range(2):
+        rows = [(f"o{n}", day, "c1", "approved", None, None, None, None, None), (f"o{n}", None, None, None, "p1", 1, "s1", 5.0, 1.0)]
+        apply_rows(table, spark.createDataFrame(rows, schema), n)
+    assert picked[-1].count() == 4
+    assert "rightHint=(strategy=broadcast)" in picked[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in daily_sales(table.current()).collect()] == [(day.date(), Decimal("10.00"), 2, 2)]
+
+
 def test_repeated_micro_batch_counts_daily_sales_once(spark, scratch):
     # Made-up rows: an unpriced line (NaN) and a line whose order moves to another day.
     store = TableStore(spark, "s_daily_replay", root=run_dir(scratch, "daily-replay"))
