@@ -27,6 +27,7 @@ from saleslake.functions.periods import month_of, utc_date
 from saleslake.operators import bronze as B
 from saleslake.operators import kpis as K
 from saleslake.operators import silver as S
+from saleslake.operators.slots import sharing_slots
 from saleslake.plans import refresh as R
 from saleslake.plans.context import RunContext
 from saleslake.sources.contracts import BRONZE_LINEAGE, CONTRACTS, SOURCES
@@ -67,7 +68,8 @@ def touched_months(landed: Mapping[str, DataFrame], store: TableStore) -> list[s
     ids = B.accepted_rows(landed["orders"], CONTRACTS["orders"]).select("order_id").union(
         B.accepted_rows(landed["order_items"], CONTRACTS["order_items"]).select("order_id")).distinct()
     month = month_of(utc_date(F.col("order_purchase_timestamp"))).alias("month")
-    rows = store.read("orders_raw").join(ids, "order_id", "left_semi").select(month).distinct().collect()
+    near = sharing_slots(store.read("orders_raw"), ids, "order_id")
+    rows = near.join(ids, "order_id", "left_semi").select(month).distinct().collect()
     return sorted(r["month"] for r in rows)  # as many as the calendar has
 
 

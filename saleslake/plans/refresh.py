@@ -23,6 +23,7 @@ from saleslake.operators import bronze as B
 from saleslake.operators import kpis as K
 from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
+from saleslake.operators.slots import sharing_slots
 from saleslake.plans.context import RunContext
 from saleslake.sources.contracts import CONTRACTS, SOURCES
 from saleslake.sources.feeds import csv_feeds
@@ -111,7 +112,9 @@ def write_masters(store: TableStore, workers: int = DEFAULT_PARALLEL_WRITES) ->
 
 def write_sales_quarantine(store: TableStore) -> int:
     """The sales quarantine from the stored order and item tables."""
-    rejects = S.quarantine_sales(S.order_lines(store.read("orders_raw"), S.failing_sales_rules(store.read("order_items_raw"))))
+    items = S.failing_sales_rules(store.read("order_items_raw"))
+    orders = sharing_slots(store.read("orders_raw"), items, "order_id")  # failing items are few, and so are their orders
+    rejects = S.quarantine_sales(S.order_lines(orders, items))
     return store.write(rejects, SALES_QUARANTINE, "silver_quarantine")["rows"]
 
 

@@ -102,6 +102,13 @@ def test_stored_rows_are_not_shuffled_for_a_file(spark, odd_dir):
     assert new.count() == 0
 
 
+def test_stored_rows_are_not_shuffled_for_many_new_rows(spark, odd_dir):
+    feed = Feeds(spark, odd_dir)["payments"]
+    rows = bronze_table(feed, CONTRACTS["payments"])
+    plan = not_stored(rows, feed, CONTRACTS["payments"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "rightHint=(strategy=broadcast)" in plan
+
+
 def test_merge_stream_newest_landing_wins_and_replay_changes_nothing(spark, scratch):
     base = run_dir(scratch, "merge-stream")
     landing = os.path.join(base, "landing")
