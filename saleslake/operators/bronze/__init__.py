@@ -11,6 +11,8 @@
 The copy collapse is a ``groupBy`` over the source columns whose aggregate (a
 ``min`` over the landing order) is computed partially before the shuffle, so a
 group of copies holding a large share of the feed is reduced on the map side.
+Most rows have no copy.  They are told by their hash and pass as they are, so
+that a large feed shuffles its hashes and only the rows that may have copies.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.operators.slots import sharing_slots
+from saleslake.operators.slots import sharing_slots, split_by_slots
 from saleslake.sources.contracts import FeedContract
 
 DEFAULT_BATCH_ID = "batch_001"
@@ -79,9 +81,19 @@ def stamp_lineage(df: DataFrame, run_ts: datetime | None = None,
     )
 
 
-def bronze_table(feed: DataFrame, c: FeedContract, run_ts: datetime | None = None) -> DataFrame:
-    """The bronze ``<source>_raw`` table of one feed."""
-    return stamp_lineage(collapse_copies(accepted_rows(feed, c), c), run_ts)
+def collapse_few_copies(accepted: DataFrame, c: FeedContract) -> DataFrame:
+    """:func:`collapse_copies` for a large feed, which is read three times instead of being shuffled whole."""
+    rows = accepted.select(*c.names, "source_file", "batch_id", "landed_at")
+    row_hash = F.xxhash64(*c.names)
+    repeated = rows.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    near, alone = split_by_slots(rows, row_hash, repeated, F.col("_hash"))
+    return alone.unionByName(collapse_copies(near, c))
+
+
+def bronze_table(feed: DataFrame, c: FeedContract, run_ts: datetime | None = None, large: bool = False) -> DataFrame:
+    """The bronze ``<source>_raw`` table of one feed; say if it is ``large``, to shuffle less of it."""
+    collapse = collapse_few_copies if large else collapse_copies
+    return stamp_lineage(collapse(accepted_rows(feed, c), c), run_ts)
 
 
 def not_stored(new: DataFrame, stored: DataFrame, c: FeedContract, few: bool = False) -> DataFrame:

@@ -71,7 +71,7 @@ def write_bronze_source(feed: DataFrame, source: str, store: TableStore, run: Ru
     c = CONTRACTS[source]
     expectations = BRONZE_EXPECTATIONS.get(source, {})
     metrics = {f"failed__{name}": F.count_if(~holds(F.expr(sql))) for name, sql in expectations.items()}
-    ok = store.write(B.bronze_table(feed, c, run.run_ts), c.bronze_table, "bronze", metrics=metrics)
+    ok = store.write(B.bronze_table(feed, c, run.run_ts, large=True), c.bronze_table, "bronze", metrics=metrics)
     bad = store.write(B.quarantine_table(feed, c, run.run_ts), c.quarantine_table, "bronze_quarantine")
     measured = {name: {"rows_checked": ok["rows"], "failed_rows": ok[f"failed__{name}"]}
                 for name in expectations}

@@ -11,6 +11,7 @@ from saleslake.operators import bronze as B
 from saleslake.operators import kpis as K
 from saleslake.operators import quality as Q
 from saleslake.operators import silver as S
+from saleslake.operators import slots
 from saleslake.plans.context import RunContext
 from saleslake.plans.refresh import refresh_from_csv
 from saleslake.sources.contracts import CONTRACTS, SOURCES
@@ -63,6 +64,23 @@ def test_bronze_keeps_values_as_landed_and_stamps_one_run_time(feeds):
     assert all(r["_source_file"].endswith("customers_raw.000.csv") for r in rows)
 
 
+@pytest.mark.parametrize("n_slots", [1, 1 << 24])  # with a single slot, all rows come along with the copies
+def test_large_feeds_shuffle_only_rows_that_may_have_copies(spark, monkeypatch, n_slots):
+    monkeypatch.setattr(slots, "SLOTS", n_slots)
+    # Made-up payments: copies with nulls, copies with NaN, two rows without a copy and one without an id.
+    rows = [("o1", 1, None, None, 5.0, "f2", "b2", 2), ("o1", 1, None, None, 5.0, "f1", "b1", 1),
+            ("o2", 1, "card", 1, float("nan"), "f1", "b1", 1), ("o2", 1, "card", 1, float("nan"), "f3", "b3", 3),
+            ("o3", 1, "card", 1, 7.0, "f2", "b2", 2), ("o3", 2, "card", 1, 7.0, "f3", "b3", 3), (None, 1, "card", 1, 7.0, "f1", "b1", 1)]
+    c = CONTRACTS["payments"]
+    feed = spark.createDataFrame(rows, f"{c.ddl}, source_file string, batch_id string, landed_at long").withColumn(
+        "landed_at", F.timestamp_seconds("landed_at"))
+    got = B.bronze_table(feed, c, RUN_TS, large=True)
+    assert sorted((r["order_id"], r["payment_sequential"], r["_source_file"], r["_batch_id"]) for r in got.collect()) == [
+        ("o1", 1, "f1", "b1"), ("o2", 1, "f1", "b1"), ("o3", 1, "f2", "b2"), ("o3", 2, "f3", "b3")]
+    near = B.collapse_few_copies(B.accepted_rows(feed, c), c)._jdf.queryExecution().optimizedPlan().toString()
+    assert near.count("Join LeftAnti") == near.count("Join LeftSemi") == 1 and near.count("rightHint=(strategy=broadcast)") == 2
+
+
 def test_quarantine_keeps_copies_and_reason(feeds):
     q = B.quarantine_table(feeds["customers"], CONTRACTS["customers"], RUN_TS).collect()
     assert len(q) == 2 and {r["failure_reason"] for r in q} == {"customer_id_null"}
