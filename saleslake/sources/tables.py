@@ -30,6 +30,9 @@ PART = "_part"
 # The rows of a table in parts are found in its sub-folders.
 IN_SUBFOLDERS = "recursiveFileLookup"
 
+# Ids are most of what is stored, and Spark's default codec hardly makes them smaller.
+COMPRESSION = "zstd"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE, root: str | None = None):
@@ -76,7 +79,7 @@ class TableStore:
         writer = df.observe(obs, *exprs)
         if part is not None:
             writer = writer.withColumn(PART, part).hint("rebalance", PART)
-        writer = writer.write.mode("overwrite" if mode == "parts" else mode).format("parquet")
+        writer = writer.write.mode("overwrite" if mode == "parts" else mode).format("parquet").option("compression", COMPRESSION)
         if part is not None:
             writer = writer.partitionBy(PART).option("partitionOverwriteMode", "dynamic" if mode == "parts" else "static")
         writer.save(self.path(name))
@@ -89,7 +92,7 @@ class TableStore:
 
     def append(self, df: DataFrame, name: str, part: Column) -> None:
         """Add rows to a registered table in parts; for small, frequent writes."""
-        df.withColumn(PART, part).hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(self.path(name))
+        df.withColumn(PART, part).hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(self.path(name), compression=COMPRESSION)
 
     def clear_part(self, name: str, value: str) -> None:
         """Leave no row in one part of a table."""

@@ -1,4 +1,8 @@
+import os
 from datetime import datetime, timezone
+from glob import glob
+
+from pyspark.sql import functions as F
 
 from saleslake import queries as Q
 from saleslake.operators.quality import reconcile_rows
@@ -26,6 +30,16 @@ def test_empty_table_is_written_with_schema(spark):
     assert back.columns == ["k", "v"] and back.count() == 0
 
 
+def test_stored_ids_take_less_room_than_their_text(spark):
+    store = TableStore(spark, "t_room")
+    ids = spark.range(20_000).select(F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 16).alias("k"))
+    store.write(ids, "whole", "bronze")
+    store.write(ids, "parts", "bronze", part=F.lit("a"))
+    store.append(ids, "parts", F.lit("b"))
+    for folder in ("whole", "parts/_part=a", "parts/_part=b"):
+        assert 0 < sum(map(os.path.getsize, glob(store.path(folder) + "/*.parquet"))) < 16 * 20_000
+
+
 def test_refresh_rerun_gives_equal_tables(spark, sf_small):
     run = RunContext(datetime(2025, 1, 6, 3, 0, tzinfo=timezone.utc))
     feeds = Feeds(spark, sf_small)
